@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, used to check them in tests."""
+
+ORACLES: dict[str, str] = {}
