@@ -66,7 +66,7 @@ def ordered_reduce(df: DataFrame, group_cols: list[str], value: str,
 
     def fold(items: Column, field: str) -> Column:
         s = F.array_sort(items)
-        return F.aggregate(F.slice(s, 2, F.lit(2 ** 31 - 1)), F.element_at(s, 1)[field],
+        return F.aggregate(F.slice(s, 2, F.size(s)), F.element_at(s, 1)[field],
                            lambda acc, x: combine(acc, x[field]))
 
     piece_cols = [*group_cols, *outer, "_bucket"]

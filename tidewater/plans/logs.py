@@ -283,15 +283,24 @@ def max_latency_by_key_window(records: DataFrame, size_s: float = 120,
     return red.join(n, ["key", "window_start", "window_end"])
 
 
-def approx_distinct_keys_hourly(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct key bytes per hour.
-
-    Copies do not change a distinct count, so no de-duplication shuffle.
+def approx_distinct_keys_hourly(records: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct record keys (as bytes) per hour of event time.
+
+    By default the count is exact, by two partial aggregates: (hour, key)
+    pairs, then pairs per hour.  The pair table is bounded by hours x keys,
+    and an exact count meets any error bound, including for hours with a
+    handful of keys where a sketch's relative error is largest.  Pass ``rsd``
+    to use a HyperLogLog++ sketch instead (one aggregate, fixed memory per
+    hour).  Copies do not change a distinct count, so nothing is de-duplicated.
     """
     keyed = records.filter(F.col("key").isNotNull()).select("key", "timestamp")
     win = W.assign_windows(keyed, 3600)
-    return (win.groupBy("window_start")
-            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys")))
+    if rsd is not None:
+        return (win.groupBy("window_start")
+                .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys")))
+    pairs = win.select("window_start", "key").distinct()
+    return (pairs.groupBy("window_start")
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_keys")))
 
 
 def approx_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
