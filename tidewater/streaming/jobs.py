@@ -1 +1,345 @@
-"""Continuous jobs (filled in below)."""
+"""Continuous jobs over topic streams.
+
+Each job is a ``foreachBatch`` handler plus the small state it carries from
+batch to batch.  Why not Spark's built-in streaming state alone:
+
+- Lateness here is judged per topic partition (each partition's own stream
+  time), while a Spark watermark is one global clock that silently drops
+  rows behind it.
+- Dump copies must be dropped exactly.  Each partition arrives in offset
+  order, so remembering the highest offset per partition is enough; Spark's
+  streaming ``dropDuplicates`` would instead keep one state row per record.
+
+State is a handful of rows per partition plus the job's own open results
+(open windows, running counts), versioned per batch in shared storage; see
+:mod:`tidewater.streaming.state` for the exactly-once rules.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewater.functions.text import explode_tokens
+from tidewater.operators import windows as W
+from tidewater.plans import fatal, logs, words
+from tidewater.session import apply_required_conf
+from tidewater.sources.topics import RECORD_SCHEMA, distinct_records, utf8_text
+from tidewater.streaming.state import VersionedTable, read_output, write_batch_output
+
+FINAL_BATCH = 999_999_999_999  # batch id of the end-of-input flush
+
+
+def read_topic_stream(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic dump folder as a stream: every new Parquet file is new input."""
+    apply_required_conf(spark)
+    r = spark.readStream.schema(RECORD_SCHEMA)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(path)
+
+
+def start(stream: DataFrame, job, checkpoint: str, available_now: bool = True,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Run ``job.process`` on every micro-batch, with progress saved at ``checkpoint``."""
+    w = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else \
+        w.trigger(processingTime=processing_time or "10 seconds")
+    return w.start()
+
+
+_PARTS = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("max_offset", T.LongType()), T.StructField("stream_time", T.TimestampType())])
+
+
+def _new_records(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows past each partition's highest offset already processed (dump copies dropped)."""
+    seen = parts.select("topic", "partition", "max_offset")
+    return (distinct_records(rows).join(seen, ["topic", "partition"], "left")
+            .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+            .drop("max_offset"))
+
+
+def _advance(parts: DataFrame, rows: DataFrame, ts: str | None = "timestamp") -> DataFrame:
+    """New per-partition state: highest offset and greatest event time so far."""
+    inc = rows.groupBy("topic", "partition").agg(
+        F.max("offset").alias("max_offset"),
+        (F.max(ts) if ts else F.lit(None).cast("timestamp")).alias("stream_time"))
+    return (parts.unionByName(inc).groupBy("topic", "partition")
+            .agg(F.max("max_offset").alias("max_offset"), F.max("stream_time").alias("stream_time")))
+
+
+def _with_prior_stream_time(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Stream time of each row: running max within the batch, after the partition's past."""
+    st = W.with_stream_time(rows)
+    prior = parts.select("topic", "partition", F.col("stream_time").alias("_st0"))
+    return (st.join(prior, ["topic", "partition"], "left")
+              .withColumn("stream_time", F.greatest("stream_time", "_st0")).drop("_st0"))
+
+
+class AppendRecords:
+    """Append selected records once each: FATAL forwarding and topic merging."""
+
+    def __init__(self, out_dir: str, state_dir: str, select=None):
+        self.out_dir, self.select = out_dir, select or (lambda df: df)
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts = self.parts.read(spark, batch_id)
+        new = _new_records(self.select(batch), parts).persist()
+        write_batch_output(new, self.out_dir, batch_id)
+        self.parts.write(_advance(parts, new, ts=None), batch_id)
+        new.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.out_dir, RECORD_SCHEMA).drop("batch_id")
+
+
+def fatal_records_stream(out_dir: str, state_dir: str) -> AppendRecords:
+    return AppendRecords(out_dir, state_dir, lambda df: df.filter(fatal.fatal_flag("value")))
+
+
+def merge_topics_stream(out_dir: str, state_dir: str) -> AppendRecords:
+    return AppendRecords(out_dir, state_dir)
+
+
+class FatalWindows:
+    """The flagship count, continuously: each closed window appended once, never revised.
+
+    A FATAL record counts in a window unless ``end + grace <= stream time``
+    of its partition.  A window is final once every partition's stream time
+    has passed ``end + grace``: then no record can still count in it, so it
+    is emitted and its state dropped.  At the end of the input,
+    :meth:`finish` emits the windows that are closed by the greatest FATAL
+    time seen, as the batch job does.
+    """
+
+    _OPEN = T.StructType([T.StructField("window_start", T.TimestampType()),
+                          T.StructField("window_end", T.TimestampType()),
+                          T.StructField("count", T.LongType())])
+
+    def __init__(self, out_dir: str, state_dir: str, grace_s: float = 0.0,
+                 threshold: int | None = None):
+        self.out_dir, self.grace_s, self.threshold = out_dir, grace_s, threshold
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+        self.open = VersionedTable(f"{state_dir}/open", self._OPEN)
+
+    def _emit(self, ready: DataFrame) -> DataFrame:
+        out = ready.select("window_start", "window_end", "count")
+        return out.filter(F.col("count") >= self.threshold) if self.threshold else out
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts, opened = self.parts.read(spark, batch_id), self.open.read(spark, batch_id)
+        ev = _new_records(batch.filter(fatal.fatal_flag("value"))
+                          .select("topic", "partition", "offset", "timestamp"), parts).persist()
+        st = _with_prior_stream_time(ev, parts)
+        pairs = W.assign_windows(st, fatal.SIZE_S, fatal.ADVANCE_S) \
+            .filter(W.counted("window_end", "stream_time", self.grace_s))
+        inc = pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+        merged = (opened.unionByName(inc).groupBy("window_start", "window_end")
+                  .agg(F.sum("count").cast("long").alias("count")))
+        new_parts = _advance(parts, ev)
+        low = new_parts.select(F.min("stream_time")).scalar()
+        done = W.closed("window_end", low, self.grace_s)
+        write_batch_output(self._emit(merged.filter(done)), self.out_dir, batch_id)
+        self.open.write(merged.filter(~done), batch_id)
+        self.parts.write(new_parts, batch_id)
+        ev.unpersist()
+
+    def finish(self, spark: SparkSession) -> None:
+        """End of input: emit open windows closed by the greatest FATAL time seen."""
+        parts, opened = self.parts.latest(spark), self.open.latest(spark)
+        horizon = parts.select(F.max("stream_time")).scalar()
+        write_batch_output(self._emit(opened.filter(W.closed("window_end", horizon, self.grace_s))),
+                           self.out_dir, FINAL_BATCH)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.out_dir, self._OPEN).drop("batch_id")
+
+
+class WordCounts:
+    """All-time word counts; each batch appends the updated count of every word it touched."""
+
+    _COUNTS = T.StructType([T.StructField("word", T.StringType()),
+                            T.StructField("count", T.LongType())])
+
+    def __init__(self, out_dir: str, state_dir: str):
+        self.out_dir = out_dir
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+        self.counts = VersionedTable(f"{state_dir}/counts", self._COUNTS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts, counts = self.parts.read(spark, batch_id), self.counts.read(spark, batch_id)
+        lines = _new_records(batch.filter(F.col("value").isNotNull())
+                             .select("topic", "partition", "offset", "value"), parts).persist()
+        toks = explode_tokens(lines.withColumn("text", utf8_text("value")).drop("value"), "text")
+        inc = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_inc"))
+        updated = (inc.join(counts, ["word"], "left")
+                   .select("word", (F.coalesce("count", F.lit(0)) + F.col("_inc")).alias("count")))
+        write_batch_output(updated, self.out_dir, batch_id)
+        kept = counts.join(inc.select("word"), ["word"], "left_anti")
+        self.counts.write(kept.unionByName(updated), batch_id)
+        self.parts.write(_advance(parts, lines, ts=None), batch_id)
+        lines.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        out = read_output(spark, self.out_dir, self._COUNTS)
+        return out.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+class TumblingWordCounts:
+    """65-second word counts, updated every batch, late tokens kept for a day less the size.
+
+    A (word, window) leaves the state once every partition's stream time
+    has passed its end plus the grace: no token can count in it any more.
+    """
+
+    _COUNTS = T.StructType([T.StructField("word", T.StringType()),
+                            T.StructField("window_start", T.TimestampType()),
+                            T.StructField("window_end", T.TimestampType()),
+                            T.StructField("count", T.LongType())])
+
+    def __init__(self, out_dir: str, state_dir: str, size_s: float = words.SIZE_S,
+                 grace_s: float = words.GRACE_S):
+        self.out_dir, self.size_s, self.grace_s = out_dir, size_s, grace_s
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+        self.counts = VersionedTable(f"{state_dir}/counts", self._COUNTS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts, counts = self.parts.read(spark, batch_id), self.counts.read(spark, batch_id)
+        lines = _new_records(batch.filter(F.col("value").isNotNull())
+                             .select("topic", "partition", "offset", "timestamp", "value"), parts)
+        toks = explode_tokens(lines.withColumn("text", utf8_text("value")).drop("value"), "text") \
+            .persist()
+        yielding = toks.select("topic", "partition", "offset", "timestamp").dropDuplicates(
+            ["topic", "partition", "offset"])
+        st = _with_prior_stream_time(yielding, parts).select("topic", "partition", "offset",
+                                                             "stream_time")
+        win = W.assign_windows(toks, self.size_s).join(st, ["topic", "partition", "offset"]) \
+            .filter(W.counted("window_end", "stream_time", self.grace_s))
+        key = ["word", "window_start", "window_end"]
+        inc = win.groupBy(*key).agg(F.count(F.lit(1)).alias("_inc"))
+        updated = (inc.join(counts, key, "left")
+                   .select(*key, (F.coalesce("count", F.lit(0)) + F.col("_inc")).alias("count")))
+        write_batch_output(updated, self.out_dir, batch_id)
+        new_parts = _advance(parts, yielding)
+        low = new_parts.select(F.min("stream_time")).scalar()
+        state = counts.join(inc.select(*key), key, "left_anti").unionByName(updated)
+        self.counts.write(state.filter(~W.closed("window_end", low, self.grace_s)), batch_id)
+        self.parts.write(new_parts, batch_id)
+        toks.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        out = read_output(spark, self.out_dir, self._COUNTS)
+        return out.groupBy("word", "window_start", "window_end") \
+            .agg(F.max_by("count", "batch_id").alias("count"))
+
+
+class LatestValues:
+    """Upsert the latest value per key into a stored table, batch by batch.
+
+    The winner per key depends on each partition's highest-offset record, so
+    the state keeps one row per (key, partition); the stored table is its
+    reduction per key, rewritten each batch as a new version.
+    """
+
+    _ROWS = T.StructType([T.StructField("key", T.StringType()),
+                          T.StructField("value", T.BinaryType()),
+                          T.StructField("timestamp", T.TimestampType()),
+                          T.StructField("partition", T.IntegerType()),
+                          T.StructField("offset", T.LongType())])
+
+    def __init__(self, table_dir: str, state_dir: str):
+        self.per_partition = VersionedTable(f"{state_dir}/per_partition", self._ROWS)
+        self.table = VersionedTable(table_dir, self._ROWS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = self.per_partition.read(spark, batch_id)
+        kv = batch.filter(F.col("key").isNotNull() & F.col("value").isNotNull()) \
+            .select(utf8_text("key").alias("key"), "value", "timestamp", "partition", "offset")
+        both = prev.unionByName(kv)
+        per_part = (both.groupBy("key", "partition")
+                    .agg(F.max(F.struct("offset", "timestamp", "value")).alias("_p"))
+                    .select("key", F.col("_p.value").alias("value"),
+                            F.col("_p.timestamp").alias("timestamp"), "partition",
+                            F.col("_p.offset").alias("offset")))
+        self.per_partition.write(per_part, batch_id)
+        self.table.write(logs.latest_per_key(self.per_partition.read(spark, batch_id + 1)),
+                         batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.table.latest(spark)
+
+
+class LogIngest:
+    """Append typed log rows (partitioned by event date) and quarantined records."""
+
+    def __init__(self, table_dir: str, quarantine_dir: str, state_dir: str):
+        self.table_dir, self.quarantine_dir = table_dir, quarantine_dir
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts = self.parts.read(spark, batch_id)
+        new = _new_records(batch, parts).persist()
+        valid, quarantine = logs.log_ingest(new)
+        write_batch_output(valid.withColumn("event_date", F.to_date("timestamp")),
+                           self.table_dir, batch_id, ["event_date"])
+        write_batch_output(quarantine.withColumn("event_date", F.to_date("timestamp")),
+                           self.quarantine_dir, batch_id, ["event_date"])
+        self.parts.write(_advance(parts, new, ts=None), batch_id)
+        new.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        cols = logs.LOG_COLUMNS
+        return spark.read.option("basePath", self.table_dir).parquet(self.table_dir).select(*cols)
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return spark.read.option("basePath", self.quarantine_dir).parquet(self.quarantine_dir)
+
+
+class RecordDelivery:
+    """Hand every merged record, once, to a user-supplied action.
+
+    ``action(row)`` runs on the executors, one call per record, in each
+    partition's offset order within a batch (``foreachPartition``): printing,
+    or a call to an external system.  The job also appends a delivery log
+    (topic, partition, offset, batch) so deliveries can be audited; after a
+    failure a batch is replayed, so the action must tolerate a repeat of the
+    last batch (at-least-once towards external systems).
+    """
+
+    _LOG = T.StructType([T.StructField("topic", T.StringType()),
+                         T.StructField("partition", T.IntegerType()),
+                         T.StructField("offset", T.LongType())])
+
+    def __init__(self, log_dir: str, state_dir: str, action):
+        self.log_dir, self.action = log_dir, action
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts = self.parts.read(spark, batch_id)
+        new = _new_records(batch, parts).persist()
+        action = self.action
+
+        def deliver(rows):
+            for r in rows:
+                action(r)
+
+        new.sortWithinPartitions("topic", "partition", "offset").foreachPartition(deliver)
+        write_batch_output(new.select("topic", "partition", "offset"), self.log_dir, batch_id)
+        self.parts.write(_advance(parts, new, ts=None), batch_id)
+        new.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.log_dir, self._LOG)
