@@ -43,13 +43,19 @@ def is_blank(text: Column | str) -> Column:
     return t.isNull() | F.regexp_like(t, F.lit(r"(?U)^\s*$"))
 
 
+def _depth_step(ch: Column) -> Column:
+    return F.when(ch.isin("{", "["), 1).otherwise(-1)
+
+
 def single_object(text: Column | str) -> Column:
     """True when the text's first top-level JSON value is an object that ends the text.
 
-    String literals are blanked out, then the brackets left over are walked
-    once: the depth must return to zero exactly once, at the last bracket, and
-    the trimmed text must end with ``}``.  Used together with a successful
-    parse, this rejects trailing text, a second value and stray brackets.
+    String literals are blanked out and the brackets left over are examined.
+    A flat object leaves exactly ``{}``; only nested payloads need a walk over
+    their brackets, where the depth must return to zero exactly once, at the
+    last bracket.  The trimmed text must also end with ``}``.  Used together
+    with a successful parse, this rejects trailing text, a second value and
+    stray brackets.
     """
     t = json_trim(text)
     brackets = F.regexp_replace(F.regexp_replace(t, F.lit(_STRING_LITERAL), F.lit('""')),
@@ -58,18 +64,19 @@ def single_object(text: Column | str) -> Column:
         F.split(brackets, ""),
         F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
         lambda acc, ch: F.struct(
-            (acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1)
-             .otherwise(0)).alias("z")),
+            (acc["d"] + _depth_step(ch)).alias("d"),
+            (acc["z"] + F.when(acc["d"] + _depth_step(ch) == 0, 1).otherwise(0)).alias("z")),
     )
-    return t.startswith("{") & t.endswith("}") & (walk["z"] == 1) & (walk["d"] == 0)
+    return (F.when(~(t.startswith("{") & t.endswith("}")), F.lit(False))
+            .when(brackets == "{}", F.lit(True))
+            .otherwise((walk["z"] == 1) & (walk["d"] == 0)))
 
 
 def parse_object(text: Column | str) -> Column:
     """VARIANT of a strict single JSON object, else null (never an error)."""
     t = _c(text)
     pv = F.try_parse_json(t)
-    return F.when(pv.isNotNull() & single_object(t), pv)
+    return F.when(pv.isNotNull(), F.when(single_object(t), pv))
 
 
 def member(pv: Column | str, name: str) -> Column:

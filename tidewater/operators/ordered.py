@@ -80,9 +80,24 @@ def ordered_reduce(df: DataFrame, group_cols: list[str], value: str,
 def concat_in_order(df: DataFrame, group_cols: list[str], value: str,
                     order_cols: list[str], offset: str = "offset", out: str = "value",
                     bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Concatenate each group's non-null strings in order, without separator."""
-    return ordered_reduce(df, group_cols, value, lambda a, b: F.concat(a, b), order_cols,
-                          offset=offset, out=out, bucket_size=bucket_size)
+    """Concatenate each group's non-null strings in order, without separator.
+
+    Same two levels as :func:`ordered_reduce`, but each level sorts its
+    pieces and joins them in one pass (``array_join``), which is linear in
+    the text, where folding ``concat`` pairwise would copy it repeatedly.
+    """
+    i = order_cols.index(offset)
+    outer = order_cols[:i]
+    b = df.filter(F.col(value).isNotNull()).withColumn("_bucket", _bucket(offset, bucket_size))
+
+    def joined(items: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(items), lambda x: x["_v"]), "")
+
+    piece_cols = [*group_cols, *outer, "_bucket"]
+    level1 = b.groupBy(*piece_cols).agg(
+        joined(F.collect_list(F.struct(*order_cols[i:], F.col(value).alias("_v")))).alias("_part"))
+    return level1.groupBy(*group_cols).agg(
+        joined(F.collect_list(F.struct(*outer, "_bucket", F.col("_part").alias("_v")))).alias(out))
 
 
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int,

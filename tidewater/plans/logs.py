@@ -39,8 +39,8 @@ def level_of(pv: Column | str = "pv") -> Column:
 
 def level_counts(records: DataFrame) -> DataFrame:
     """Records per ``log_event`` string, compared exactly; others dropped."""
-    lv = parsed(records).select(*ID, level_of().alias("log_event")).filter("log_event IS NOT NULL")
-    return distinct_records(lv).groupBy("log_event").agg(F.count(F.lit(1)).alias("count"))
+    lv = distinct_records(parsed(records).select(*ID, level_of().alias("log_event")))
+    return lv.filter("log_event IS NOT NULL").groupBy("log_event").agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_by_key(records: DataFrame) -> DataFrame:
@@ -64,16 +64,14 @@ def level_window_counts(records: DataFrame, grace_s: float = 0.0) -> DataFrame:
     """Closed 3-minute/1-minute window counts per log level string."""
     ev = distinct_records(parsed(records)
                           .select("topic", "partition", "offset", "timestamp",
-                                  level_of().alias("log_event"))
-                          .filter("log_event IS NOT NULL"))
+                                  level_of().alias("log_event"))).filter("log_event IS NOT NULL")
     return fatal.window_counts(ev, grace_s=grace_s, group_cols=("log_event",))
 
 
 def fatal_ratio_minute(records: DataFrame) -> DataFrame:
     """Per minute: leveled records, FATAL records and the FATAL share."""
     lv = distinct_records(parsed(records)
-                          .select(*ID, "timestamp", level_of().alias("lv"))
-                          .filter("lv IS NOT NULL"))
+                          .select(*ID, "timestamp", level_of().alias("lv"))).filter("lv IS NOT NULL")
     win = W.assign_windows(lv, 60)
     return (win.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("leveled"),
@@ -86,8 +84,7 @@ def service_level_daily(records: DataFrame) -> DataFrame:
     rows = distinct_records(parsed(records).select(
         *ID, F.to_date("timestamp").alias("day"),
         P.string_member("pv", "svc").alias("svc"), level_of().alias("log_event"),
-        P.int64_member("pv", "bytes").alias("bytes"))
-        .filter("svc IS NOT NULL AND log_event IS NOT NULL"))
+        P.int64_member("pv", "bytes").alias("bytes"))).filter("svc IS NOT NULL AND log_event IS NOT NULL")
     return (rows.groupBy("day", "svc", "log_event")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes_total")))
@@ -106,8 +103,8 @@ def classify(records: DataFrame) -> DataFrame:
 
 def payload_rejects(records: DataFrame) -> DataFrame:
     """Records whose payload cannot be evaluated, with the first reason that applies."""
-    c = classify(records).filter(F.col("reason").isNotNull() & (F.col("reason") != P.REASON_BAD_TYPE))
-    return distinct_records(c.select(*ID, "reason", "value_text"))
+    c = distinct_records(classify(records).select(*ID, "reason", "value_text"))
+    return c.filter(F.col("reason").isNotNull() & (F.col("reason") != P.REASON_BAD_TYPE))
 
 
 def filter_metrics(records: DataFrame) -> DataFrame:
@@ -136,16 +133,17 @@ def log_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     the raw value bytes and text.
     """
     c = classify(records)
-    valid = c.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "timestamp", utf8_text("key").alias("key"),
+    valid = distinct_records(c.select(
+        "topic", "partition", "offset", "timestamp", "reason", utf8_text("key").alias("key"),
         level_of().alias("log_event"), P.string_member("pv", "svc").alias("svc"),
         P.string_member("pv", "host").alias("host"), P.string_member("pv", "msg").alias("msg"),
         P.int64_member("pv", "bytes").alias("bytes"),
         P.number_member("pv", "latency_ms").alias("latency_ms"),
-        P.string_member("pv", "trace").alias("trace"))
-    quarantine = c.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason", "value_text")
-    return distinct_records(valid), distinct_records(quarantine)
+        P.string_member("pv", "trace").alias("trace")))
+    quarantine = distinct_records(c.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "reason", "value_text"))
+    return (valid.filter(F.col("reason").isNull()).drop("reason"),
+            quarantine.filter(F.col("reason").isNotNull()))
 
 
 def write_log_ingest(valid: DataFrame, quarantine: DataFrame, table_dir: str,
@@ -178,7 +176,7 @@ def rekey_by_service(records: DataFrame) -> DataFrame:
 
 def payload_field_profile(records: DataFrame) -> DataFrame:
     """Per top-level member name and JSON type: records holding it with that type."""
-    p = parsed(distinct_records(records.select(*ID, "value"))).filter(F.col("pv").isNotNull())
+    p = parsed(distinct_records(records.select(*ID, "value")))
     spark = records.sparkSession
     members = p.select("pv").lateralJoin(spark.tvf.variant_explode(F.col("pv").outer()))
     return (members.groupBy(F.col("key").alias("field"), P.json_type(F.col("value")).alias("json_type"))
@@ -260,9 +258,10 @@ def bytes_sum_window(records: DataFrame, size_s: float = 180,
                      grace_s: float = fatal.DEFAULT_RETENTION_S - 180, init: int = 0) -> DataFrame:
     """Fold FATAL ``bytes`` (JSON integers only, others add 0) per tumbling window from ``init``."""
     ev = distinct_records(parsed(records.filter(P.may_hold_word("value", "FATAL")))
-                          .filter(P.is_level("pv"))
                           .select("topic", "partition", "offset", "timestamp",
-                                  P.int64_member("pv", "bytes").alias("bytes")))
+                                  P.is_level("pv").alias("_fatal"),
+                                  P.int64_member("pv", "bytes").alias("bytes"))) \
+        .filter("_fatal").drop("_fatal")
     pairs = fatal.counted_windows(ev, grace_s, size_s, size_s).filter("counted")
     return (pairs.groupBy("window_start", "window_end")
             .agg((F.lit(init) + F.coalesce(F.sum("bytes"), F.lit(0))).cast("long").alias("total"),
@@ -274,8 +273,8 @@ def max_latency_by_key_window(records: DataFrame, size_s: float = 120,
     """Per key and tumbling window, ``latency_ms`` reduced by ``reducer`` (default: max)."""
     rows = distinct_records(parsed(records.filter(F.col("key").isNotNull()))
                             .select(*ID, "timestamp", utf8_text("key").alias("key"),
-                                    P.number_member("pv", "latency_ms").alias("latency_ms"))
-                            .filter("latency_ms IS NOT NULL"))
+                                    P.number_member("pv", "latency_ms").alias("latency_ms"))) \
+        .filter("latency_ms IS NOT NULL")
     win = W.assign_windows(rows, size_s)
     red = ordered.ordered_reduce(win, ["key", "window_start", "window_end"], "latency_ms",
                                  reducer, ["topic", "partition", "offset"], out="max_latency_ms")
@@ -307,8 +306,8 @@ def approx_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
     """Per service and hour: exact n, and approximate p50, p95, p99 of ``latency_ms``."""
     rows = distinct_records(parsed(records).select(
         *ID, "timestamp", P.string_member("pv", "svc").alias("svc"),
-        P.number_member("pv", "latency_ms").alias("latency_ms"))
-        .filter("svc IS NOT NULL AND latency_ms IS NOT NULL"))
+        P.number_member("pv", "latency_ms").alias("latency_ms"))) \
+        .filter("svc IS NOT NULL AND latency_ms IS NOT NULL")
     win = W.assign_windows(rows, 3600)
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (win.groupBy("svc", "window_start")
@@ -320,10 +319,10 @@ def approx_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
 def top_fatal_messages(records: DataFrame, k: int = 5) -> DataFrame:
     """Per service, the ``k`` most frequent FATAL messages (ties by message)."""
     rows = distinct_records(parsed(records.filter(P.may_hold_word("value", "FATAL")))
-                            .filter(P.is_level("pv"))
-                            .select(*ID, P.string_member("pv", "svc").alias("svc"),
-                                    P.string_member("pv", "msg").alias("msg"))
-                            .filter("svc IS NOT NULL AND msg IS NOT NULL"))
+                            .select(*ID, P.is_level("pv").alias("_fatal"),
+                                    P.string_member("pv", "svc").alias("svc"),
+                                    P.string_member("pv", "msg").alias("msg"))) \
+        .filter("_fatal AND svc IS NOT NULL AND msg IS NOT NULL")
     counts = rows.groupBy("svc", "msg").agg(F.count(F.lit(1)).alias("count"))
     top = ordered.top_k(counts, ["svc"], [F.desc("count"), F.asc("msg")], k, ["msg"])
     return top.select("svc", "rank", "msg", "count")
