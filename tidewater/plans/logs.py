@@ -12,6 +12,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import payload as P
 from tidewater.operators import ordered
@@ -23,6 +24,12 @@ from tidewater.sources.topics import (RECORD_COLUMNS, distinct_records, read_top
 
 ID = ["topic", "partition", "offset"]
 
+_KEY_ROWS = T.StructType([T.StructField("key", T.StringType()),
+                          T.StructField("value", T.BinaryType()),
+                          T.StructField("timestamp", T.TimestampType()),
+                          T.StructField("partition", T.IntegerType()),
+                          T.StructField("offset", T.LongType())])
+
 
 def parsed(records: DataFrame) -> DataFrame:
     """Add ``value_text`` and ``pv`` (VARIANT of a strict single object, else null)."""
@@ -252,6 +259,27 @@ def latest_per_key(kv: DataFrame) -> DataFrame:
                       F.col("_w.partition").alias("partition"), F.col("_w.offset").alias("offset"))
 
 
+def upsert_latest(spark: SparkSession, table: str, records: DataFrame, version: int) -> DataFrame:
+    """Merge records into the stored latest-value table and write it as ``version``.
+
+    The stored table keeps one row per (key, partition): the partition's
+    highest-offset record, which is what later records are compared with.
+    Re-running a version rewrites it from the same inputs, so a rerun or
+    restart leaves the same table.  Returns the per-key table.
+    """
+    from tidewater.streaming.state import VersionedTable
+    state = VersionedTable(f"{table}/per_partition", _KEY_ROWS)
+    kv = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull()) \
+        .select(utf8_text("key").alias("key"), "value", "timestamp", "partition", "offset")
+    both = state.read(spark, version).unionByName(kv)
+    per_part = (both.groupBy("key", "partition")
+                .agg(F.max(F.struct("offset", "timestamp", "value")).alias("_p"))
+                .select("key", F.col("_p.value").alias("value"), F.col("_p.timestamp").alias("timestamp"),
+                        "partition", F.col("_p.offset").alias("offset")))
+    state.write(per_part, version)
+    return latest_per_key(state.read(spark, version + 1))
+
+
 # --- windowed reductions ----------------------------------------------------
 
 def bytes_sum_window(records: DataFrame, size_s: float = 180,

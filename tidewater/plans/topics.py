@@ -109,6 +109,24 @@ def resume_from_commits(commits: DataFrame, topics: list[DataFrame],
     return distinct_records(todo)
 
 
+def commit_after_write(todo: DataFrame, out_path: str, commits_path: str,
+                       group_id: str) -> None:
+    """Process a resume: write the records, then commit the new positions.
+
+    The commit (next offset = highest written offset + 1 per partition) is
+    appended only after the output write has succeeded, so a failure in
+    between replays the same records instead of skipping them.
+    """
+    todo.write.mode("overwrite").parquet(out_path)
+    written = todo.sparkSession.read.parquet(out_path)
+    new = (written.groupBy("topic", "partition")
+           .agg((F.max("offset") + 1).alias("committed_offset"))
+           .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+                   F.current_timestamp().alias("commit_time"),
+                   F.lit(None).cast("string").alias("metadata")))
+    new.write.mode("append").parquet(commits_path)
+
+
 # --- jobs over a tables folder ---------------------------------------------
 
 def _topics(spark: SparkSession, tables_dir: str, names=TOPIC_TABLES) -> list[DataFrame]:
