@@ -1,0 +1,55 @@
+"""Jobs against their DuckDB SQL statements, at sf0.01."""
+
+import os
+
+import duckdb
+import pytest
+from conftest import data_root
+
+from tidewater.plans import logs, topics
+from tidewater.plans.reference_sql import ORACLES
+
+JOBS = {
+    "partition_offset_report": topics.partition_offset_report_job,
+    "out_of_order_report": topics.out_of_order_report_job,
+    "commit_rewinds": topics.commit_rewinds_job,
+    "consumer_lag": topics.consumer_lag_job,
+    "dedup_replays": logs.dedup_replays_job,
+    "merge_topics": logs.merge_topics_job,
+    "dedup_producer_retries": logs.dedup_producer_retries_job,
+    "replay_from_time": logs.replay_from_time_job,
+    "resume_from_commits": topics.resume_from_commits_job,
+}
+TABLES = ("log_records", "mirror_records", "text_lines", "consumer_offsets")
+
+
+def norm(v):
+    if hasattr(v, "timestamp"):
+        return round(v.timestamp() * 1_000_000)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql(spark, name):
+    tables = os.path.join(data_root(), "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    cur = con.execute(ORACLES[name])
+    cols = [d[0] for d in cur.description]
+    want = sorted(repr(tuple(norm(v) for v in r)) for r in cur.fetchall())
+    df = JOBS[name](spark, tables)
+    assert df.columns == cols
+    import datetime as dt
+    got = []
+    for r in df.collect():
+        vals = []
+        for v in r:
+            if isinstance(v, dt.datetime):
+                v = v.replace(tzinfo=dt.timezone.utc) if v.tzinfo is None else v
+            vals.append(norm(v))
+        got.append(repr(tuple(vals)))
+    assert sorted(got) == want

@@ -1,3 +1,122 @@
-"""DuckDB SQL stating what some jobs return, used to check them in tests."""
+"""SQL statements of what some jobs return, for checking them with DuckDB.
 
-ORACLES: dict[str, str] = {}
+Each constant is named for what it computes and runs over views named after
+the tables (``log_records``, ``mirror_records``, ``text_lines``,
+``consumer_offsets``).  They cover the jobs whose results need neither JSON
+parsing nor UTF-8 repair, which DuckDB does differently from the strict rules
+the jobs follow.
+"""
+
+PARTITION_OFFSET_REPORT = """
+WITH recs AS (
+  SELECT topic, "partition", "offset" FROM log_records
+  UNION ALL SELECT topic, "partition", "offset" FROM mirror_records
+  UNION ALL SELECT topic, "partition", "offset" FROM text_lines),
+per AS (
+  SELECT topic, "partition", count(*) AS "rows", count(DISTINCT "offset") AS records,
+         min("offset") AS min_offset, max("offset") AS max_offset
+  FROM recs GROUP BY topic, "partition")
+SELECT topic, "partition", "rows", records, min_offset, max_offset,
+       max_offset - min_offset + 1 - records AS missing, "rows" - records AS repeated_rows
+FROM per
+"""
+
+OUT_OF_ORDER_REPORT = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType FROM (
+    SELECT topic, "partition", "offset", "timestamp", timestampType FROM log_records
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", timestampType FROM mirror_records
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", timestampType FROM text_lines)),
+prev AS (
+  SELECT *, max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_us
+  FROM recs)
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE epoch_us("timestamp") < before_us) AS out_of_order,
+       coalesce(max((before_us - epoch_us("timestamp")) // 1000)
+                FILTER (WHERE epoch_us("timestamp") < before_us), 0)::BIGINT AS max_lateness_ms,
+       count(*) FILTER (WHERE timestampType = -1) AS no_timestamp
+FROM prev GROUP BY topic, "partition"
+"""
+
+COMMIT_REWINDS = """
+WITH c AS (SELECT DISTINCT * FROM consumer_offsets),
+p AS (
+  SELECT group_id, topic, "partition", commit_time, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time, committed_offset) AS previous_offset
+  FROM c)
+SELECT group_id, topic, "partition", commit_time, committed_offset, previous_offset,
+       previous_offset - committed_offset AS rewound_by
+FROM p WHERE committed_offset < previous_offset
+"""
+
+CONSUMER_LAG = """
+WITH last AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset,
+         max(commit_time) AS commit_time
+  FROM consumer_offsets GROUP BY group_id, topic, "partition"),
+recs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM log_records
+    UNION ALL SELECT topic, "partition", "offset" FROM mirror_records
+    UNION ALL SELECT topic, "partition", "offset" FROM text_lines)),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GROUP BY ALL)
+SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.commit_time, e.end_offset,
+       (SELECT count(*) FROM recs r WHERE r.topic = l.topic AND r."partition" = l."partition"
+          AND r."offset" >= l.committed_offset) AS lag_records
+FROM last l LEFT JOIN ends e USING (topic, "partition")
+"""
+
+DEDUP_REPLAYS = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM log_records
+"""
+
+MERGE_TOPICS = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT * FROM log_records UNION ALL SELECT * FROM mirror_records)
+"""
+
+DEDUP_PRODUCER_RETRIES = """
+WITH r AS (SELECT DISTINCT * FROM log_records)
+SELECT key, value, topic, "partition", min("offset") AS "offset", "timestamp",
+       arg_min(timestampType, "offset") AS timestampType
+FROM r GROUP BY topic, "partition", key, value, "timestamp"
+"""
+
+REPLAY_FROM_2026_02_05 = """
+WITH r AS (SELECT DISTINCT * FROM log_records),
+s AS (SELECT topic, "partition", min("offset") AS first_offset FROM r
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-02-05 00:00:00+00' GROUP BY ALL)
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r.timestampType
+FROM r JOIN s USING (topic, "partition") WHERE r."offset" >= s.first_offset
+"""
+
+RESUME_FATAL_WINDOW_APP = """
+WITH mine AS (SELECT * FROM consumer_offsets WHERE group_id = 'fatal-window-app'),
+last AS (SELECT topic, "partition",
+                arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset
+         FROM mine GROUP BY ALL),
+recs AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM (
+    SELECT topic, "partition", "offset", key, value, "timestamp" FROM log_records
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM mirror_records
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM text_lines))
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
+FROM recs r LEFT JOIN last l USING (topic, "partition")
+WHERE r.topic IN (SELECT topic FROM mine)
+  AND (l.committed_offset IS NULL OR r."offset" >= l.committed_offset)
+"""
+
+ORACLES: dict[str, str] = {
+    "partition_offset_report": PARTITION_OFFSET_REPORT,
+    "out_of_order_report": OUT_OF_ORDER_REPORT,
+    "commit_rewinds": COMMIT_REWINDS,
+    "consumer_lag": CONSUMER_LAG,
+    "dedup_replays": DEDUP_REPLAYS,
+    "merge_topics": MERGE_TOPICS,
+    "dedup_producer_retries": DEDUP_PRODUCER_RETRIES,
+    "replay_from_time": REPLAY_FROM_2026_02_05,
+    "resume_from_commits": RESUME_FATAL_WINDOW_APP,
+}
