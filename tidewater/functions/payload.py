@@ -55,7 +55,8 @@ def single_object(text: Column | str) -> Column:
     their brackets, where the depth must return to zero exactly once, at the
     last bracket.  The trimmed text must also end with ``}``.  Used together
     with a successful parse, this rejects trailing text, a second value and
-    stray brackets.
+    stray brackets.  It runs before the parse, so text that fails it is
+    never parsed.
     """
     t = json_trim(text)
     brackets = F.regexp_replace(F.regexp_replace(t, F.lit(_STRING_LITERAL), F.lit('""')),
@@ -75,8 +76,7 @@ def single_object(text: Column | str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """VARIANT of a strict single JSON object, else null (never an error)."""
     t = _c(text)
-    pv = F.try_parse_json(t)
-    return F.when(pv.isNotNull(), F.when(single_object(t), pv))
+    return F.when(single_object(t), F.try_parse_json(t))
 
 
 def member(pv: Column | str, name: str) -> Column:

@@ -13,11 +13,11 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.windows import DEFAULT_BUCKET
+from tidewater.operators.windows import DEFAULT_BUCKET, offset_bucket
 
 
 def _bucket(offset: str, bucket_size: int) -> Column:
-    return F.floor(F.col(offset) / F.lit(bucket_size)).cast("long")
+    return offset_bucket(offset, bucket_size)
 
 
 def running_count(df: DataFrame, key_cols: list[str], order_cols: list[str],

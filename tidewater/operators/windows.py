@@ -57,6 +57,16 @@ def assign_windows(df: DataFrame, size_s: float, advance_s: float | None = None,
                .drop("_t", "_s0", "_ws", "_we"))
 
 
+def offset_bucket(offset: str, bucket_size: int) -> Column:
+    """Offset range of a row, never null.
+
+    Non-null matters for the plan: a nullable join key makes Catalyst add an
+    ``IS NOT NULL`` filter to one side of the self-join only, after which the
+    two sides no longer share one exchange and the input is scanned twice.
+    """
+    return F.coalesce(F.floor(F.col(offset) / F.lit(bucket_size)).cast("long"), F.lit(0).cast("long"))
+
+
 def with_stream_time(df: DataFrame, ts: str = "timestamp",
                      partition_cols: tuple[str, ...] = ("topic", "partition"),
                      offset: str = "offset", out: str = "stream_time",
@@ -77,7 +87,7 @@ def with_stream_time(df: DataFrame, ts: str = "timestamp",
     time when its measured size allows.
     """
     keys = list(partition_cols)
-    b = df.withColumn("_bucket", F.floor(F.col(offset) / F.lit(bucket_size)).cast("long"))
+    b = df.withColumn("_bucket", offset_bucket(offset, bucket_size))
     bucket_max = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = bucket_max.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prior"))

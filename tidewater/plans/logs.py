@@ -368,7 +368,8 @@ def fatal_bursts(records: DataFrame, gap_s: float = 300, chunk_s: float = 3600)
     ev = fatal.fatal_events(records, keep=("key",)).filter(F.col("key").isNotNull()) \
         .withColumn("key", utf8_text("key")) \
         .withColumn("_t", W.event_micros("timestamp")) \
-        .withColumn("_chunk", F.floor(F.col("_t") / F.lit(W.seconds(chunk_s))).cast("long"))
+        .withColumn("_chunk", F.coalesce(F.floor(F.col("_t") / F.lit(W.seconds(chunk_s))).cast("long"),
+                                         F.lit(0).cast("long")))
     order = ["_t", "topic", "partition", "offset"]
     with_prev = ordered.prefix_scan_max(ev, ["key"], "_chunk", order, "_t", "_prev")
     starts = with_prev.withColumn(
