@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB SQL statements, at sf0.01."""
+"""Jobs against the SQL statements of their results (DuckDB), at sf0.01."""
 
 import os
 
@@ -7,18 +7,17 @@ import pytest
 from conftest import data_root
 
 from tidewater.plans import logs, topics
-from tidewater.plans.reference_sql import ORACLES
 
 JOBS = {
-    "partition_offset_report": topics.partition_offset_report_job,
-    "out_of_order_report": topics.out_of_order_report_job,
-    "commit_rewinds": topics.commit_rewinds_job,
-    "consumer_lag": topics.consumer_lag_job,
-    "dedup_replays": logs.dedup_replays_job,
-    "merge_topics": logs.merge_topics_job,
-    "dedup_producer_retries": logs.dedup_producer_retries_job,
-    "replay_from_time": logs.replay_from_time_job,
-    "resume_from_commits": topics.resume_from_commits_job,
+    "partition_offset_report": (topics.partition_offset_report_job, topics.PARTITION_OFFSET_REPORT_SQL),
+    "out_of_order_report": (topics.out_of_order_report_job, topics.OUT_OF_ORDER_REPORT_SQL),
+    "commit_rewinds": (topics.commit_rewinds_job, topics.COMMIT_REWINDS_SQL),
+    "consumer_lag": (topics.consumer_lag_job, topics.CONSUMER_LAG_SQL),
+    "resume_from_commits": (topics.resume_from_commits_job, topics.RESUME_FATAL_WINDOW_APP_SQL),
+    "dedup_replays": (logs.dedup_replays_job, logs.DEDUP_REPLAYS_SQL),
+    "merge_topics": (logs.merge_topics_job, logs.MERGE_TOPICS_SQL),
+    "dedup_producer_retries": (logs.dedup_producer_retries_job, logs.DEDUP_PRODUCER_RETRIES_SQL),
+    "replay_from_time": (logs.replay_from_time_job, logs.REPLAY_FROM_2026_02_05_SQL),
 }
 TABLES = ("log_records", "mirror_records", "text_lines", "consumer_offsets")
 
@@ -31,17 +30,18 @@ def norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name):
     tables = os.path.join(data_root(), "sf0.01")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    cur = con.execute(ORACLES[name])
+    job, sql = JOBS[name]
+    cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     want = sorted(repr(tuple(norm(v) for v in r)) for r in cur.fetchall())
-    df = JOBS[name](spark, tables)
+    df = job(spark, tables)
     assert df.columns == cols
     import datetime as dt
     got = []

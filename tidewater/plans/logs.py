@@ -412,6 +412,33 @@ def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0,
                                  F.lit(False)).alias("anomaly"))
 
 
+# --- the same results stated in SQL (DuckDB, over views named after the tables) ---
+
+DEDUP_REPLAYS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM log_records
+"""
+
+MERGE_TOPICS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT * FROM log_records UNION ALL SELECT * FROM mirror_records)
+"""
+
+DEDUP_PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM log_records)
+SELECT key, value, topic, "partition", min("offset") AS "offset", "timestamp",
+       arg_min(timestampType, "offset") AS timestampType
+FROM r GROUP BY topic, "partition", key, value, "timestamp"
+"""
+
+REPLAY_FROM_2026_02_05_SQL = """
+WITH r AS (SELECT DISTINCT * FROM log_records),
+s AS (SELECT topic, "partition", min("offset") AS first_offset FROM r
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-02-05 00:00:00+00' GROUP BY ALL)
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r.timestampType
+FROM r JOIN s USING (topic, "partition") WHERE r."offset" >= s.first_offset
+"""
+
+
 # --- jobs over a tables folder ---------------------------------------------
 
 def _logs(spark: SparkSession, tables_dir: str, name: str = "log_records") -> DataFrame:
