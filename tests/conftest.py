@@ -27,7 +27,11 @@ def spark():
     s.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+# Scales to check against; TEST_SCALES=sf0.001,odd,sf0.01 adds the larger one.
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables(request):
     return os.path.join(data_root(), request.param)
 

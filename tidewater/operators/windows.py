@@ -70,7 +70,7 @@ def offset_bucket(offset: str, bucket_size: int) -> Column:
 def with_stream_time(df: DataFrame, ts: str = "timestamp",
                      partition_cols: tuple[str, ...] = ("topic", "partition"),
                      offset: str = "offset", out: str = "stream_time",
-                     bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+                     bucket_size: int = DEFAULT_BUCKET, dedupe: bool = False) -> DataFrame:
     """Add each row's stream time: max ``ts`` over its partition at offsets <= its own.
 
     A running max is associative, so it is computed as a scan in two levels
@@ -84,10 +84,14 @@ def with_stream_time(df: DataFrame, ts: str = "timestamp",
 
     The records are shuffled once, by (partition, bucket); the join with the
     bucket table shuffles only the small side, and AQE broadcasts it at run
-    time when its measured size allows.
+    time when its measured size allows.  With ``dedupe``, rows repeating a
+    (partition, offset) are dropped inside that same shuffle: the bucket is a
+    function of the offset, so copies already meet in one task.
     """
     keys = list(partition_cols)
     b = df.withColumn("_bucket", offset_bucket(offset, bucket_size))
+    if dedupe:
+        b = b.repartition(*keys, "_bucket").dropDuplicates([*keys, "_bucket", offset])
     bucket_max = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = bucket_max.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prior"))

@@ -9,10 +9,10 @@ its partition up to its offset.  A window is *closed* once ``end + grace`` is
 at or below the greatest FATAL event time of the whole input, and only closed
 windows are final.
 
-Plan shape (batch): scan (``key``/``value`` pruned where unused) -> cheap
-substring pre-filter -> strict parse -> narrow projection -> one shuffle by
-(partition, offset bucket) that both dedupes dump copies and feeds the
-stream-time scan -> window expansion -> partial count -> shuffle by window.
+Plan shape (batch): scan (only the columns used) -> cheap substring
+pre-filter -> strict parse -> narrow projection -> one shuffle by (partition,
+offset bucket) that both drops dump copies and feeds the stream-time scan ->
+window expansion -> partial count -> shuffle by window.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import encoding, payload
+from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
 from tidewater.sources.topics import distinct_records, read_topic, utf8_text
@@ -42,17 +43,29 @@ def fatal_records(records: DataFrame, level: str = "FATAL") -> DataFrame:
     return distinct_records(records.filter(fatal_flag("value", level)))
 
 
-def fatal_events(records: DataFrame, keep: tuple[str, ...] = (), level: str = "FATAL") -> DataFrame:
-    """Narrow FATAL rows: topic, partition, offset, timestamp (+ ``keep``), deduped."""
+def fatal_events(records: DataFrame, keep: tuple[str, ...] = (), level: str = "FATAL",
+                 dedupe: bool = True) -> DataFrame:
+    """Narrow FATAL rows: topic, partition, offset, timestamp (+ ``keep``).
+
+    With ``dedupe=False`` dump copies are left for a later step that
+    shuffles by partition anyway (see :func:`counted_windows`).
+    """
     cols = ["topic", "partition", "offset", "timestamp", *keep]
-    return distinct_records(records.filter(fatal_flag("value", level)).select(*cols))
+    rows = records.filter(fatal_flag("value", level)).select(*cols)
+    return distinct_records(rows) if dedupe else rows
 
 
 def counted_windows(events: DataFrame, grace_s: float, size_s: float = SIZE_S,
                     advance_s: float = ADVANCE_S, bucket_size: int = W.DEFAULT_BUCKET,
-                    partition_cols: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
-    """(event, window) pairs with ``stream_time`` and a ``counted`` flag."""
-    st = W.with_stream_time(events, partition_cols=partition_cols, bucket_size=bucket_size)
+                    partition_cols: tuple[str, ...] = ("topic", "partition"),
+                    dedupe: bool = True) -> DataFrame:
+    """(event, window) pairs with ``stream_time`` and a ``counted`` flag.
+
+    ``events`` may still hold dump copies; they are dropped in the stream-time
+    shuffle (``dedupe``), so the events cross the network once.
+    """
+    st = W.with_stream_time(events, partition_cols=partition_cols, bucket_size=bucket_size,
+                            dedupe=dedupe)
     win = W.assign_windows(st, size_s, advance_s)
     return win.withColumn("counted", W.counted("window_end", "stream_time", grace_s))
 
@@ -82,7 +95,8 @@ def window_counts(events: DataFrame, grace_s: float = 0.0, size_s: float = SIZE_
 def fatal_window_counts(records: DataFrame, grace_s: float = 0.0,
                         bucket_size: int = W.DEFAULT_BUCKET) -> DataFrame:
     """Count FATAL records per 3-minute window advancing by 1 minute; closed windows only."""
-    return window_counts(fatal_events(records), grace_s=grace_s, bucket_size=bucket_size)
+    return window_counts(fatal_events(records, dedupe=False), grace_s=grace_s,
+                         bucket_size=bucket_size)
 
 
 def fatal_alert_windows(records: DataFrame, threshold: int = 20) -> DataFrame:
@@ -105,19 +119,17 @@ def fatal_window_updates(records: DataFrame,
     Updates are ordered by (partition, offset); ``count`` is the window's
     running count at that update.  Open windows are included.
     """
-    pairs = counted_windows(fatal_events(records), grace_s).filter("counted")
-    from pyspark.sql import Window
-    upto = Window.partitionBy("window_start").orderBy("topic", "partition", "offset") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pairs.select(
+    pairs = counted_windows(fatal_events(records, dedupe=False), grace_s).filter("counted")
+    upd = ordered.running_count(pairs, ["window_start"], ["topic", "partition", "offset"])
+    return upd.select(
         "partition", "offset", "window_start", "window_end",
         encoding.windowed_key_text(F.lit(OUTPUT_KEY), "window_start", "window_end").alias("key"),
-        F.count(F.lit(1)).over(upto).alias("count"))
+        "count")
 
 
 def late_record_windows(records: DataFrame, grace_s: float = 0.0) -> DataFrame:
     """Each FATAL record per window containing it, flagged ``late`` under the grace."""
-    pairs = counted_windows(fatal_events(records), grace_s)
+    pairs = counted_windows(fatal_events(records, dedupe=False), grace_s)
     return pairs.select("partition", "offset", "window_start", "window_end",
                         (~F.col("counted")).alias("late"))
 
