@@ -50,15 +50,19 @@ def _depth_step(ch: Column) -> Column:
 def single_object(text: Column | str) -> Column:
     """True when the text's first top-level JSON value is an object that ends the text.
 
-    String literals are blanked out and the brackets left over are examined.
-    A flat object leaves exactly ``{}``; only nested payloads need a walk over
-    their brackets, where the depth must return to zero exactly once, at the
-    last bracket.  The trimmed text must also end with ``}``.  Used together
+    The trimmed text must start with ``{`` and end with ``}``.  When that
+    last ``}`` is the only one in the text, a successful parse can only end
+    there, so the common flat payload is settled by counting braces.
+    Otherwise string literals are blanked out and the brackets left over are
+    examined: a flat object leaves exactly ``{}``, and nested payloads get a
+    walk over their brackets, where the depth must return to zero exactly
+    once, at the last bracket.  Used together
     with a successful parse, this rejects trailing text, a second value and
     stray brackets.  It runs before the parse, so text that fails it is
     never parsed.
     """
     t = json_trim(text)
+    closes = F.length(t) - F.length(F.replace(t, F.lit("}"), F.lit("")))
     brackets = F.regexp_replace(F.regexp_replace(t, F.lit(_STRING_LITERAL), F.lit('""')),
                                 F.lit(r"[^\[\]{}]"), F.lit(""))
     walk = F.aggregate(
@@ -69,6 +73,7 @@ def single_object(text: Column | str) -> Column:
             (acc["z"] + F.when(acc["d"] + _depth_step(ch) == 0, 1).otherwise(0)).alias("z")),
     )
     return (F.when(~(t.startswith("{") & t.endswith("}")), F.lit(False))
+            .when(closes == 1, F.lit(True))
             .when(brackets == "{}", F.lit(True))
             .otherwise((walk["z"] == 1) & (walk["d"] == 0)))
 
@@ -152,5 +157,10 @@ def may_hold_word(raw_value: Column | str, word: str) -> Column:
 
 
 def is_level(pv: Column | str, level: str = "FATAL", field: str = "log_event") -> Column:
-    """The object's top-level ``field`` is exactly the JSON string ``level``."""
-    return F.coalesce(string_member(pv, field) == F.lit(level), F.lit(False))
+    """The object's top-level ``field`` is exactly the JSON string ``level``.
+
+    Read as text, a JSON number, boolean, array or object never equals a
+    level name, so one extraction is enough and the payload is referenced once.
+    """
+    got = F.try_variant_get(_c(pv), f"$.{field}", "string")
+    return F.coalesce(got == F.lit(level), F.lit(False))
