@@ -318,3 +318,15 @@ def test_concatenations(spark, tables):
     exp = {k: "".join(v for _, _, v in sorted(items)) for k, items in win.items()}
     got = {(r["key"], r["window_start"]): r["value"] for r in to_py(concat.concat_by_key_window(df))}
     assert got == exp
+
+
+def test_value_concat_updates(spark, tables):
+    rs = sorted(recs(tables), key=lambda r: (r["partition"], r["offset"]))
+    acc, exp = "", {}
+    for r in rs:
+        if r["value"] is not None:
+            acc += B.text(r["value"])
+            exp[(r["partition"], r["offset"])] = acc
+    got = {(r["partition"], r["offset"]): r["value"]
+           for r in to_py(concat.value_concat_updates(logs_df(spark, tables), bucket_size=64))}
+    assert got == exp

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
 from tidewater.operators import windows as W
+from tidewater.operators.windows import offset_bucket
 from tidewater.plans.fatal import OUTPUT_KEY, fatal_flag
 from tidewater.session import apply_required_conf, table_path
 from tidewater.sources.topics import distinct_records, read_topic, utf8_text
@@ -41,15 +42,29 @@ def fatal_tap(records: DataFrame) -> DataFrame:
     return distinct_records(records.filter(fatal_flag("value")))
 
 
-def value_concat_updates(records: DataFrame) -> DataFrame:
+def value_concat_updates(records: DataFrame, bucket_size: int = 1 << 12) -> DataFrame:
     """After each non-null value, the whole concatenation so far.
 
-    The output is quadratic in the input: use on small inputs only.
+    The output is quadratic in the input by definition, so this suits small
+    inputs.  The work is still spread out: values are cut into (partition,
+    offset bucket) pieces; each piece's running text is a window within the
+    piece, and the text of all earlier pieces comes from a scan over the small
+    table of piece texts.
     """
-    v = _values(records)
-    w = Window.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return v.select("partition", "offset", F.lit(OUTPUT_KEY).alias("key"),
-                    F.array_join(F.collect_list("text").over(w), "").alias("value"))
+    v = _values(records).withColumn("_bucket", offset_bucket("offset", bucket_size))
+    piece = ["partition", "_bucket"]
+    texts = v.groupBy(*piece).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "text"))),
+                                 lambda x: x["text"]), "").alias("_piece"))
+    earlier = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    prior = texts.select(*piece, F.array_join(F.collect_list("_piece").over(earlier), "")
+                         .alias("_prior"))
+    within = Window.partitionBy(*piece).orderBy("offset") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (v.join(prior, piece)
+            .select("partition", "offset", F.lit(OUTPUT_KEY).alias("key"),
+                    F.concat("_prior", F.array_join(F.collect_list("text").over(within), ""))
+                    .alias("value")))
 
 
 def concat_by_key(records: DataFrame) -> DataFrame:

@@ -142,15 +142,16 @@ class FatalWindows:
         pairs = W.assign_windows(st, fatal.SIZE_S, fatal.ADVANCE_S) \
             .filter(W.counted("window_end", "stream_time", self.grace_s))
         inc = pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
-        merged = (opened.unionByName(inc).groupBy("window_start", "window_end")
-                  .agg(F.sum("count").cast("long").alias("count")))
-        new_parts = _advance(parts, ev)
+        new_parts = _advance(parts, ev).persist()
         low = new_parts.select(F.min("stream_time")).scalar()
-        done = W.closed("window_end", low, self.grace_s)
-        write_batch_output(self._emit(merged.filter(done)), self.out_dir, batch_id)
-        self.open.write(merged.filter(~done), batch_id)
+        merged = (opened.unionByName(inc).groupBy("window_start", "window_end")
+                  .agg(F.sum("count").cast("long").alias("count"))
+                  .withColumn("_done", W.closed("window_end", low, self.grace_s))).persist()
+        write_batch_output(self._emit(merged.filter("_done")), self.out_dir, batch_id)
+        self.open.write(merged.filter(~F.col("_done")), batch_id)
         self.parts.write(new_parts, batch_id)
-        ev.unpersist()
+        for d in (merged, new_parts, ev):
+            d.unpersist()
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: emit open windows closed by the greatest FATAL time seen."""
