@@ -341,3 +341,20 @@ def test_value_concat_updates(spark):
            df.select("partition", "offset", F.octet_length("value").alias("n"),
                      F.md5(F.encode("value", "UTF-8")).alias("md5")).collect()}
     assert got == exp
+
+
+def test_quarantine_rate_hourly(spark, tables):
+    rej, tot = Counter(), Counter()
+    for r in recs(tables):
+        t = B.us(r["timestamp"])
+        if t < 0:
+            continue
+        h = t - t % (3600 * S)
+        tot[h] += 1
+        o = B.obj(r["value"])
+        reason = B.reject_reason(r) or (None if B.is_str(o, "log_event") else "bad_type")
+        if reason:
+            rej[(h, reason)] += 1
+    got = {(r["window_start"], r["reason"]): (r["rejected"], r["records"])
+           for r in to_py(logs.quarantine_rate_hourly(logs_df(spark, tables)))}
+    assert got == {k: (v, tot[k[0]]) for k, v in rej.items()}

@@ -115,3 +115,25 @@ def test_consumer_positions(spark, tables):
         got_r = {(r["topic"], r["partition"], r["offset"]) for r in to_py(
             topics.resume_from_commits(commits_df(spark, tables), dfs(spark, tables), group))}
         assert got_r == exp_r, group
+
+
+def test_consumer_time_lag(spark, tables):
+    commits = B.load(os.path.join(tables, "consumer_offsets.parquet"))
+    rs = B.distinct(raws(tables))
+    per = defaultdict(list)
+    for r in rs:
+        per[(r["topic"], r["partition"])].append(r)
+    exp = {}
+    for (g, t, p), c in B.group_last_commit(commits).items():
+        prs = sorted(per.get((t, p), []), key=lambda r: r["offset"])
+        read = [r for r in prs if r["offset"] < c["committed_offset"]]
+        if not prs or not read:
+            lag = None
+        elif read[-1]["offset"] >= prs[-1]["offset"]:
+            lag = 0
+        else:
+            lag = (B.us(prs[-1]["timestamp"]) - B.us(read[-1]["timestamp"])) // 1000
+        exp[(g, t, p)] = lag
+    got = {(r["group_id"], r["topic"], r["partition"]): r["time_lag_ms"]
+           for r in to_py(topics.consumer_time_lag(commits_df(spark, tables), *dfs(spark, tables)))}
+    assert got == exp

@@ -190,6 +190,23 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
+def quarantine_rate_hourly(records: DataFrame) -> DataFrame:
+    """Per hour and reject reason: rejected records, all records, and their share.
+
+    A producer that starts sending unusable payloads shows up as a jump in
+    one reason's share.  Every hour with records has a row per reason seen
+    in it; hours come from the record timestamp (records before 1970 have none).
+    """
+    c = distinct_records(classify(records).select(*ID, "timestamp", "reason"))
+    win = W.assign_windows(c, 3600)
+    per_hour = win.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"))
+    rejected = (win.filter(F.col("reason").isNotNull())
+                .groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("rejected")))
+    return (rejected.join(per_hour, ["window_start"])
+            .select("window_start", "reason", "rejected", "records",
+                    (F.col("rejected") / F.col("records")).alias("share")))
+
+
 # --- record-level selections ------------------------------------------------
 
 def dedup_replays(records: DataFrame) -> DataFrame:
@@ -538,5 +555,9 @@ def fatal_bursts_job(spark, tables_dir, gap_s: float = 300):
     return fatal_bursts(_logs(spark, tables_dir), gap_s)
 
 
+def quarantine_rate_hourly_job(spark, tables_dir):
+    return quarantine_rate_hourly(_logs(spark, tables_dir))
+
+
 def fatal_count_anomalies_job(spark, tables_dir):
     return fatal_count_anomalies(_logs(spark, tables_dir))

@@ -79,6 +79,33 @@ def consumer_lag(commits: DataFrame, *topics: DataFrame) -> DataFrame:
                     "end_offset", F.coalesce("lag_records", F.lit(0)).alias("lag_records")))
 
 
+def consumer_time_lag(commits: DataFrame, *topics: DataFrame) -> DataFrame:
+    """Per (group, topic, partition): how far behind in event time the group is.
+
+    ``last_read_time`` is the timestamp of the last record before the
+    committed position, ``newest_time`` that of the partition's last record;
+    ``time_lag_ms`` is their difference (0 when nothing is left to read, null
+    when the group has read nothing of the partition).
+    """
+    last = last_commits(commits.dropDuplicates()).select("group_id", "topic", "partition",
+                                                         "committed_offset")
+    recs = distinct_records(_union([t.select("topic", "partition", "offset", "timestamp")
+                                    for t in topics]))
+    newest = recs.groupBy("topic", "partition").agg(
+        F.max_by("timestamp", "offset").alias("newest_time"), F.max("offset").alias("_end"))
+    read = (recs.join(last, ["topic", "partition"])
+            .filter(F.col("offset") < F.col("committed_offset"))
+            .groupBy("group_id", "topic", "partition")
+            .agg(F.max_by("timestamp", "offset").alias("last_read_time"),
+                 F.max("offset").alias("_last_read")))
+    out = (last.join(newest, ["topic", "partition"], "left")
+           .join(read, ["group_id", "topic", "partition"], "left"))
+    lag = F.when(F.col("_last_read") >= F.col("_end"), F.lit(0)).otherwise(
+        F.floor((W.event_micros("newest_time") - W.event_micros("last_read_time")) / 1000))
+    return out.select("group_id", "topic", "partition", "committed_offset", "last_read_time",
+                      "newest_time", lag.cast("long").alias("time_lag_ms"))
+
+
 def commit_rewinds(commits: DataFrame) -> DataFrame:
     """Commits that moved a group's position backwards, with the step back."""
     c = commits.dropDuplicates()
@@ -235,6 +262,10 @@ def consumer_lag_job(spark, tables_dir):
     return consumer_lag(_commits(spark, tables_dir), *_topics(spark, tables_dir))
 
 
+def consumer_time_lag_job(spark, tables_dir):
+    return consumer_time_lag(_commits(spark, tables_dir), *_topics(spark, tables_dir))
+
+
 def commit_rewinds_job(spark, tables_dir):
     apply_required_conf(spark)
     return commit_rewinds(_commits(spark, tables_dir))
