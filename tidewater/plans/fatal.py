@@ -24,7 +24,7 @@ from tidewater.functions import encoding, payload
 from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
-from tidewater.sources.topics import distinct_records, read_topic, utf8_text
+from tidewater.sources.topics import distinct_records, distinct_rows, read_topic, utf8_text
 
 SIZE_S = 180
 ADVANCE_S = 60
@@ -40,7 +40,7 @@ def fatal_flag(raw_value: Column | str = "value", level: str = "FATAL") -> Colum
 
 def fatal_records(records: DataFrame, level: str = "FATAL") -> DataFrame:
     """The FATAL records, all columns unchanged, each ``(topic, partition, offset)`` once."""
-    return distinct_records(records.filter(fatal_flag("value", level)))
+    return distinct_rows(records.filter(fatal_flag("value", level)))
 
 
 def fatal_events(records: DataFrame, keep: tuple[str, ...] = (), level: str = "FATAL",

@@ -19,8 +19,8 @@ from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.plans import fatal
 from tidewater.session import apply_required_conf, table_path
-from tidewater.sources.topics import (RECORD_COLUMNS, distinct_records, read_topic, utf8_text,
-                                      utf8_valid)
+from tidewater.sources.topics import (RECORD_COLUMNS, distinct_records, distinct_rows, read_topic,
+                                      utf8_text, utf8_valid)
 
 ID = ["topic", "partition", "offset"]
 
@@ -211,7 +211,7 @@ def quarantine_rate_hourly(records: DataFrame) -> DataFrame:
 
 def dedup_replays(records: DataFrame) -> DataFrame:
     """Each ``(topic, partition, offset)`` once, all columns unchanged."""
-    return distinct_records(records)
+    return distinct_rows(records)
 
 
 def dedup_producer_retries(records: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ def merge_topics(*topics: DataFrame) -> DataFrame:
     merged = topics[0]
     for t in topics[1:]:
         merged = merged.unionByName(t)
-    return distinct_records(merged)
+    return distinct_rows(merged)
 
 
 def replay_from_time(records: DataFrame, start: str = "2026-02-05T00:00:00Z") -> DataFrame:
@@ -246,7 +246,7 @@ def replay_from_time(records: DataFrame, start: str = "2026-02-05T00:00:00Z") ->
               .groupBy("topic", "partition").agg(F.min("offset").alias("_from")))
     kept = (records.join(starts, ["topic", "partition"], "inner")
             .filter(F.col("offset") >= F.col("_from")).select(*RECORD_COLUMNS))
-    return distinct_records(kept)
+    return distinct_rows(kept)
 
 
 def latest_value_per_key(records: DataFrame) -> DataFrame:

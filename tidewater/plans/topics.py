@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
 from tidewater.sources.offsets import last_commits, read_offsets
-from tidewater.sources.topics import distinct_records, read_topic, utf8_text
+from tidewater.sources.topics import distinct_records, distinct_rows, read_topic, utf8_text
 
 TOPIC_TABLES = ("log_records", "mirror_records", "text_lines")
 
@@ -133,7 +133,7 @@ def resume_from_commits(commits: DataFrame, topics: list[DataFrame],
     todo = (recs.join(last, ["topic", "partition"], "left")
             .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
             .drop("committed_offset"))
-    return distinct_records(todo)
+    return distinct_rows(todo)
 
 
 def commit_after_write(todo: DataFrame, out_path: str, commits_path: str,

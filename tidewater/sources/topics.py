@@ -76,6 +76,19 @@ def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFra
     return df.dropDuplicates(id_cols or RECORD_ID)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per record when every column is the record's own (raw) value.
+
+    Copies are identical rows, so a plain ``distinct`` keeps the same rows as
+    :func:`distinct_records`, but runs as a hash aggregate with no buffers
+    (``dropDuplicates`` keeps ``first`` buffers, which turns binary and
+    string columns into a sort-based aggregate) and folds copies map-side.
+    Use :func:`distinct_records` when columns are derived by expensive
+    expressions, so filters on them stay above the aggregate.
+    """
+    return df.distinct()
+
+
 def with_offset_bucket(df: DataFrame, bucket_size: int, name: str = "bucket") -> DataFrame:
     """Cut each partition's offsets into ranges of ``bucket_size``.
 
