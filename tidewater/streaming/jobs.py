@@ -42,6 +42,23 @@ def read_topic_stream(spark: SparkSession, path: str,
     return r.parquet(path)
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """Topics from a Kafka cluster as a stream, in the same record schema.
+
+    A new consumer starts at the earliest offset, as a fresh stream
+    application does; several topics are read as one stream.  Needs the
+    Spark Kafka connector on the classpath.
+    """
+    apply_required_conf(spark)
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", ",".join(topics))
+            .option("startingOffsets", starting_offsets)
+            .load()
+            .select(*[f.name for f in RECORD_SCHEMA.fields]))
+
+
 def start(stream: DataFrame, job, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     """Run ``job.process`` on every micro-batch, with progress saved at ``checkpoint``."""
