@@ -70,7 +70,8 @@ def offset_bucket(offset: str, bucket_size: int) -> Column:
 def with_stream_time(df: DataFrame, ts: str = "timestamp",
                      partition_cols: tuple[str, ...] = ("topic", "partition"),
                      offset: str = "offset", out: str = "stream_time",
-                     bucket_size: int = DEFAULT_BUCKET, dedupe: bool = False) -> DataFrame:
+                     bucket_size: int = DEFAULT_BUCKET, dedupe: bool = False,
+                     keep: Column | None = None, horizon: str | None = None) -> DataFrame:
     """Add each row's stream time: max ``ts`` over its partition at offsets <= its own.
 
     A running max is associative, so it is computed as a scan in two levels
@@ -86,15 +87,29 @@ def with_stream_time(df: DataFrame, ts: str = "timestamp",
     bucket table shuffles only the small side, and AQE broadcasts it at run
     time when its measured size allows.  With ``dedupe``, rows repeating a
     (partition, offset) are dropped inside that same shuffle: the bucket is a
-    function of the offset, so copies already meet in one task.
+    function of the offset, so copies already meet in one task.  ``keep``
+    selects the rows that take part (and advance stream time); it is applied
+    after the de-duplicating aggregate, so a predicate on parsed payload
+    fields is not pushed into the parse and evaluated twice.  ``horizon``
+    names an extra column holding the greatest ``ts`` of the whole input,
+    taken from the bucket table (one row per partition and offset bucket),
+    so closing windows needs no second pass over the input.
     """
     keys = list(partition_cols)
-    b = df.withColumn("_bucket", offset_bucket(offset, bucket_size))
+    # Partition columns are never null in a topic; saying so up front gives
+    # both sides of the self-join the same scan, so its exchange is shared.
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    b = df.filter(present).withColumn("_bucket", offset_bucket(offset, bucket_size))
     if dedupe:
         b = b.repartition(*keys, "_bucket").dropDuplicates([*keys, "_bucket", offset])
+    if keep is not None:
+        b = b.filter(keep)
     bucket_max = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = bucket_max.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prior"))
+    extra = [F.max("_bmax").over(Window.partitionBy()).alias(horizon)] if horizon else []
+    prior = bucket_max.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prior"), *extra)
     running = Window.partitionBy(*keys, "_bucket").orderBy(offset) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = b.join(prior, on=[*keys, "_bucket"], how="inner")

@@ -58,14 +58,17 @@ def fatal_events(records: DataFrame, keep: tuple[str, ...] = (), level: str = "F
 def counted_windows(events: DataFrame, grace_s: float, size_s: float = SIZE_S,
                     advance_s: float = ADVANCE_S, bucket_size: int = W.DEFAULT_BUCKET,
                     partition_cols: tuple[str, ...] = ("topic", "partition"),
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, keep: Column | None = None,
+                    horizon: str | None = None) -> DataFrame:
     """(event, window) pairs with ``stream_time`` and a ``counted`` flag.
 
     ``events`` may still hold dump copies; they are dropped in the stream-time
-    shuffle (``dedupe``), so the events cross the network once.
+    shuffle (``dedupe``), so the events cross the network once.  ``keep``
+    picks the events that count and advance stream time (see
+    :func:`tidewater.operators.windows.with_stream_time`).
     """
     st = W.with_stream_time(events, partition_cols=partition_cols, bucket_size=bucket_size,
-                            dedupe=dedupe)
+                            dedupe=dedupe, keep=keep, horizon=horizon)
     win = W.assign_windows(st, size_s, advance_s)
     return win.withColumn("counted", W.counted("window_end", "stream_time", grace_s))
 
@@ -73,20 +76,21 @@ def counted_windows(events: DataFrame, grace_s: float, size_s: float = SIZE_S,
 def window_counts(events: DataFrame, grace_s: float = 0.0, size_s: float = SIZE_S,
                   advance_s: float = ADVANCE_S, group_cols: tuple[str, ...] = (),
                   closed_only: bool = True, bucket_size: int = W.DEFAULT_BUCKET,
-                  partition_cols: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
+                  partition_cols: tuple[str, ...] = ("topic", "partition"),
+                  keep: Column | None = None) -> DataFrame:
     """Final count per (group, window) of counted events.
 
     ``closed_only`` keeps windows with ``end + grace <= max event time``.  The
-    horizon is a scalar subquery over the (small) per-window result, so no
-    row of the big input passes through one task to compute it.
+    greatest event time comes with every row from the stream-time bucket
+    table, so the input is read once and no row of it passes through one task.
     """
-    pairs = counted_windows(events, grace_s, size_s, advance_s, bucket_size, partition_cols)
+    pairs = counted_windows(events, grace_s, size_s, advance_s, bucket_size, partition_cols,
+                            keep=keep, horizon="_horizon")
     counts = (pairs.filter("counted")
               .groupBy(*group_cols, "window_start", "window_end")
-              .agg(F.count(F.lit(1)).alias("count"), F.max("stream_time").alias("_horizon")))
+              .agg(F.count(F.lit(1)).alias("count"), F.max("_horizon").alias("_horizon")))
     if closed_only:
-        horizon = counts.select(F.max("_horizon")).scalar()
-        counts = counts.filter(W.closed("window_end", horizon, grace_s))
+        counts = counts.filter(W.closed("window_end", F.col("_horizon"), grace_s))
     return counts.select(*group_cols, "window_start", "window_end", "count")
 
 
@@ -143,16 +147,14 @@ def fatal_total(records: DataFrame) -> DataFrame:
 def fatal_counts_by_key_window(records: DataFrame, grace_s: float = 0.0) -> DataFrame:
     """Closed FATAL window counts per record key (null keys dropped).
 
-    Stream time spans every FATAL record of a partition, keyed or not, so keys
-    are filtered after the lateness test.
+    Stream time spans every FATAL record of a partition, keyed or not, and
+    the closing horizon is the greatest FATAL time of the whole input, so
+    null keys are counted like any other group and only dropped at the end.
     """
-    ev = fatal_events(records, keep=("key",))
-    pairs = counted_windows(ev, grace_s)
-    counts = (pairs.filter(F.col("counted") & F.col("key").isNotNull())
-              .groupBy(utf8_text("key").alias("key"), "window_start", "window_end")
-              .agg(F.count(F.lit(1)).alias("count")))
-    horizon = ev.select(F.max("timestamp")).scalar()
-    return counts.filter(W.closed("window_end", horizon, grace_s))
+    ev = records.filter(fatal_flag("value")).select(
+        "topic", "partition", "offset", "timestamp", utf8_text("key").alias("key"))
+    counts = window_counts(ev, grace_s=grace_s, group_cols=("key",))
+    return counts.filter(F.col("key").isNotNull())
 
 
 def merged_fatal_window_counts(*topics: DataFrame) -> DataFrame:

@@ -69,10 +69,10 @@ def hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def level_window_counts(records: DataFrame, grace_s: float = 0.0) -> DataFrame:
     """Closed 3-minute/1-minute window counts per log level string."""
-    ev = distinct_records(parsed(records)
-                          .select("topic", "partition", "offset", "timestamp",
-                                  level_of().alias("log_event"))).filter("log_event IS NOT NULL")
-    return fatal.window_counts(ev, grace_s=grace_s, group_cols=("log_event",))
+    ev = parsed(records).select("topic", "partition", "offset", "timestamp",
+                                level_of().alias("log_event"))
+    return fatal.window_counts(ev, grace_s=grace_s, group_cols=("log_event",),
+                               keep=F.col("log_event").isNotNull())
 
 
 def fatal_ratio_minute(records: DataFrame) -> DataFrame:
@@ -302,12 +302,11 @@ def upsert_latest(spark: SparkSession, table: str, records: DataFrame, version:
 def bytes_sum_window(records: DataFrame, size_s: float = 180,
                      grace_s: float = fatal.DEFAULT_RETENTION_S - 180, init: int = 0) -> DataFrame:
     """Fold FATAL ``bytes`` (JSON integers only, others add 0) per tumbling window from ``init``."""
-    ev = distinct_records(parsed(records.filter(P.may_hold_word("value", "FATAL")))
-                          .select("topic", "partition", "offset", "timestamp",
-                                  P.is_level("pv").alias("_fatal"),
-                                  P.int64_member("pv", "bytes").alias("bytes"))) \
-        .filter("_fatal").drop("_fatal")
-    pairs = fatal.counted_windows(ev, grace_s, size_s, size_s).filter("counted")
+    ev = parsed(records.filter(P.may_hold_word("value", "FATAL"))).select(
+        "topic", "partition", "offset", "timestamp", P.is_level("pv").alias("_fatal"),
+        P.int64_member("pv", "bytes").alias("bytes"))
+    pairs = fatal.counted_windows(ev, grace_s, size_s, size_s, keep=F.col("_fatal")) \
+        .filter("counted")
     return (pairs.groupBy("window_start", "window_end")
             .agg((F.lit(init) + F.coalesce(F.sum("bytes"), F.lit(0))).cast("long").alias("total"),
                  F.count(F.lit(1)).alias("records")))
