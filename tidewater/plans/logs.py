@@ -182,29 +182,18 @@ def rekey_by_service(records: DataFrame) -> DataFrame:
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:
-    """Per top-level member name and JSON type: records holding it with that type."""
-    p = parsed(distinct_records(records.select(*ID, "value")))
-    spark = records.sparkSession
-    members = p.select("pv").lateralJoin(spark.tvf.variant_explode(F.col("pv").outer()))
-    return (members.groupBy(F.col("key").alias("field"), P.json_type(F.col("value")).alias("json_type"))
-            .agg(F.count(F.lit(1)).alias("records")))
-
+    """Per top-level member name and JSON type: records holding it with that type.
 
-def quarantine_rate_hourly(records: DataFrame) -> DataFrame:
-    """Per hour and reject reason: rejected records, all records, and their share.
-
-    A producer that starts sending unusable payloads shows up as a jump in
-    one reason's share.  Every hour with records has a row per reason seen
-    in it; hours come from the record timestamp (records before 1970 have none).
+    Payloads are parsed where they are read and exploded into narrow
+    (record, field, type) rows; dump copies are dropped on those rows, so the
+    shuffle never carries the payload text itself.
     """
-    c = distinct_records(classify(records).select(*ID, "timestamp", "reason"))
-    win = W.assign_windows(c, 3600)
-    per_hour = win.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"))
-    rejected = (win.filter(F.col("reason").isNotNull())
-                .groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("rejected")))
-    return (rejected.join(per_hour, ["window_start"])
-            .select("window_start", "reason", "rejected", "records",
-                    (F.col("rejected") / F.col("records")).alias("share")))
+    spark = records.sparkSession
+    p = parsed(records.select(*ID, "value")).select(*ID, "pv")
+    members = p.lateralJoin(spark.tvf.variant_explode(F.col("pv").outer()))
+    rows = members.select(*ID, F.col("key").alias("field"),
+                          P.json_type(F.col("value")).alias("json_type")).distinct()
+    return rows.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))
 
 
 # --- record-level selections ------------------------------------------------
