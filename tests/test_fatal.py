@@ -100,3 +100,24 @@ def test_merged(spark, tables):
     got = {r["window_start"]: r["count"] for r in to_py(
         fatal.merged_fatal_window_counts(logs(spark, tables), logs(spark, tables, "mirror_records")))}
     assert got == exp
+
+
+def test_count_anomalies(spark, tables):
+    import math
+    from tidewater.plans import logs as L
+    counts = B.fatal_window_counts(rows(tables))
+    lo, hi = min(counts), max(counts)
+    grid = {s: counts.get(s, 0) for s in range(lo, hi + 1, 60 * S)}
+    slot = {s: (B.from_us(s).hour * 60 + B.from_us(s).minute) // 60 for s in grid}
+    by_slot = {}
+    for s, c in grid.items():
+        by_slot.setdefault(slot[s], []).append(c)
+    stats = {k: (sum(v) / len(v), math.sqrt(sum((x - sum(v) / len(v)) ** 2 for x in v) / len(v)))
+             for k, v in by_slot.items()}
+    got = {r["window_start"]: r for r in to_py(L.fatal_count_anomalies(logs(spark, tables)))}
+    assert set(got) == set(grid)
+    for s, r in got.items():
+        mean, sd = stats[slot[s]]
+        assert r["count"] == grid[s] and math.isclose(r["expected"], mean)
+        assert math.isclose(r["stddev"], sd, abs_tol=1e-9)
+        assert r["anomaly"] == (sd > 0 and abs(grid[s] - mean) >= 3 * sd)

@@ -80,3 +80,11 @@ def test_encode_word_counts_roundtrip(spark):
     enc = {bytes(r.key).decode(): struct.unpack(">q", bytes(r.value))[0]
            for r in words.encode_word_counts(lines).collect()}
     assert enc == {r.word: r["count"] for r in words.word_count(lines).collect()}
+
+
+def test_command_line_run(spark):
+    from tidewater.cli import JOBS, main
+    assert "fatal_window_counts" in JOBS
+    d = tempfile.mkdtemp()
+    assert main(["run", "fatal_total", "--tables", tables(), "--out", f"{d}/t"]) == 0
+    assert spark.read.parquet(f"{d}/t").first()["key"] == "value"
