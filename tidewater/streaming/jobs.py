@@ -141,10 +141,12 @@ class FatalWindows:
                           T.StructField("count", T.LongType())])
 
     def __init__(self, out_dir: str, state_dir: str, grace_s: float = 0.0,
-                 threshold: int | None = None):
+                 threshold: int | None = None, rejects_dir: str | None = None):
         self.out_dir, self.grace_s, self.threshold = out_dir, grace_s, threshold
+        self.rejects_dir = rejects_dir
         self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
         self.open = VersionedTable(f"{state_dir}/open", self._OPEN)
+        self.read_parts = VersionedTable(f"{state_dir}/read_parts", _PARTS)
 
     def _emit(self, ready: DataFrame) -> DataFrame:
         out = ready.select("window_start", "window_end", "count")
@@ -169,6 +171,25 @@ class FatalWindows:
         self.parts.write(new_parts, batch_id)
         for d in (merged, new_parts, ev):
             d.unpersist()
+        if self.rejects_dir:
+            self._set_aside(batch, batch_id)
+
+    def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
+        """Side output: records whose payload cannot be evaluated, with the reason."""
+        spark = batch.sparkSession
+        seen = self.read_parts.read(spark, batch_id)
+        new = _new_records(batch, seen).persist()
+        write_batch_output(logs.payload_rejects(new), self.rejects_dir, batch_id)
+        self.read_parts.write(_advance(seen, new, ts=None), batch_id)
+        new.unpersist()
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([T.StructField("topic", T.StringType()),
+                               T.StructField("partition", T.IntegerType()),
+                               T.StructField("offset", T.LongType()),
+                               T.StructField("reason", T.StringType()),
+                               T.StructField("value_text", T.StringType())])
+        return read_output(spark, self.rejects_dir, schema).drop("batch_id")
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: emit open windows closed by the greatest FATAL time seen."""
