@@ -28,12 +28,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
 class VersionedTable:
     """A small state table with one Parquet version per micro-batch."""
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, keep_versions: int = 2):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep_versions = keep_versions
+        self._written: list[int] = []  # versions this object wrote in this run
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id:012d}"
@@ -45,8 +54,22 @@ class VersionedTable:
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``, then prune this run's older versions.
+
+        A replayed batch reads only the version before it, so the newest
+        ``keep_versions`` are kept.  Only versions written by this object in
+        this run are ever removed; the root folder and versions from other
+        runs are left alone.
+        """
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
             .parquet(self.path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        spark = df.sparkSession
+        while len(self._written) > self.keep_versions:
+            old = self._written.pop(0)
+            if old < batch_id - 1:
+                _delete(spark, self.path(old))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The newest complete version (for reading the table outside a stream)."""
