@@ -10,12 +10,8 @@ time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+# Scales to check against; TEST_SCALES=sf0.001,odd,sf0.01 adds the larger one.
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -27,25 +23,7 @@ def spark():
     s.stop()
 
 
-# Scales to check against; TEST_SCALES=sf0.001,odd,sf0.01 adds the larger one.
-SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
-
-
 @pytest.fixture(scope="session", params=SCALES)
 def tables(request):
+    from support import data_root
     return os.path.join(data_root(), request.param)
-
-
-def to_py(df):
-    """Collect with timestamps as epoch microseconds and dates as ISO text."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
-        elif isinstance(f.dataType, T.DateType):
-            cols.append(F.col(f.name).cast("string").alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return [r.asDict() for r in df.select(*cols).collect()]

@@ -4,7 +4,7 @@ import os
 from collections import Counter
 
 import brute as B
-from conftest import to_py
+from support import to_py
 from tidewater.plans import fatal
 from tidewater.sources.topics import read_topic
 

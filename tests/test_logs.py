@@ -5,7 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import brute as B
-from conftest import to_py
+from support import to_py
 from tidewater.plans import concat, logs
 from tidewater.sources.topics import read_topic
 
@@ -325,7 +325,7 @@ def test_value_concat_updates(spark):
     # smallest tables only, by length and digest of every update.
     import hashlib
     import os as _os
-    from conftest import data_root
+    from support import data_root
     tables = _os.path.join(data_root(), "sf0.001")
     rs = sorted(recs(tables), key=lambda r: (r["partition"], r["offset"]))
     h, n, exp = hashlib.md5(), 0, {}

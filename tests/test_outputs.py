@@ -5,7 +5,7 @@ import struct
 import tempfile
 
 import pytest
-from conftest import data_root
+from support import data_root
 
 from tidewater.plans import logs, topics, words
 from tidewater.sources import sinks

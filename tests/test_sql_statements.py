@@ -4,7 +4,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import data_root
+from support import data_root
 
 from tidewater.plans import logs, topics
 

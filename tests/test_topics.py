@@ -4,7 +4,7 @@ import os
 from collections import defaultdict
 
 import brute as B
-from conftest import to_py
+from support import to_py
 from tidewater.plans import topics
 from tidewater.sources.offsets import read_offsets
 from tidewater.sources.topics import read_topic

@@ -5,7 +5,7 @@ import struct
 from collections import Counter, defaultdict
 
 import brute as B
-from conftest import to_py
+from support import to_py
 from tidewater.plans import words
 from tidewater.sources.topics import read_topic
 
