@@ -18,7 +18,7 @@ from tidewater.operators import windows as W
 from tidewater.operators.windows import offset_bucket
 from tidewater.plans.fatal import OUTPUT_KEY, fatal_flag
 from tidewater.session import apply_required_conf, table_path
-from tidewater.sources.topics import distinct_records, read_topic, utf8_text
+from tidewater.sources.topics import distinct_records, distinct_rows, read_topic, utf8_text
 
 ORDER = ["partition", "offset"]
 WINDOW_S = 120
@@ -27,8 +27,8 @@ GRACE_S = 86_400 - WINDOW_S
 
 def _values(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     rows = records.filter(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", *keep, utf8_text("value").alias("text"))
-    return distinct_records(rows)
+        "topic", "partition", "offset", "timestamp", *keep, "value")
+    return distinct_rows(rows).withColumn("text", utf8_text("value")).drop("value")
 
 
 def value_concat(records: DataFrame) -> DataFrame:

@@ -170,15 +170,16 @@ def write_log_ingest(valid: DataFrame, quarantine: DataFrame, table_dir: str,
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, with validity flags."""
-    return distinct_records(records.select(
+    raw = distinct_rows(records.select(*ID, "key", "value"))
+    return raw.select(
         *ID, utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"),
-        utf8_valid("key").alias("key_valid"), utf8_valid("value").alias("value_valid")))
+        utf8_valid("key").alias("key_valid"), utf8_valid("value").alias("value_valid"))
 
 
 def rekey_by_service(records: DataFrame) -> DataFrame:
     """Re-key each record by its payload's top-level ``svc`` string (else null)."""
-    return distinct_records(parsed(records).select(
-        *ID, P.string_member("pv", "svc").alias("key"), "value", "timestamp"))
+    raw = distinct_rows(records.select(*ID, "value", "timestamp"))
+    return parsed(raw).select(*ID, P.string_member("pv", "svc").alias("key"), "value", "timestamp")
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:

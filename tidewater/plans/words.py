@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import encoding
-from tidewater.functions.text import explode_tokens
+from tidewater.functions.text import explode_tokens, tokens
 from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
-from tidewater.sources.topics import distinct_records, read_topic, utf8_text
+from tidewater.sources.topics import distinct_rows, read_topic, utf8_text
 
 SIZE_S = 65                                  # tumbling window of the windowed word count
 RETENTION_S = 86_400                         # one day of window retention
@@ -29,7 +29,7 @@ def lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct records with a non-null line, decoded to ``text``."""
     rows = records.filter(F.col("value").isNotNull()) \
         .select("topic", "partition", "offset", "timestamp", *keep, "value")
-    return distinct_records(rows).withColumn("text", utf8_text("value")).drop("value")
+    return distinct_rows(rows).withColumn("text", utf8_text("value")).drop("value")
 
 
 def token_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,15 +61,16 @@ def word_count_updates(records: DataFrame) -> DataFrame:
 def counted_tokens(records: DataFrame, grace_s: float = GRACE_S, size_s: float = SIZE_S) -> DataFrame:
     """Tokens with their tumbling window, kept when not too late for it.
 
-    Stream time is per partition over lines that yield a token.
+    Stream time is per partition over lines that yield a token.  Raw lines
+    cross the network once, in the stream-time shuffle, which also drops dump
+    copies; they are split into tokens afterwards, so tokens are never shuffled.
     """
-    toks = token_rows(records)
-    yielding = toks.select("topic", "partition", "offset", "timestamp").dropDuplicates(
-        ["topic", "partition", "offset"])
-    st = W.with_stream_time(yielding).select("topic", "partition", "offset", "stream_time")
-    win = W.assign_windows(toks, size_s)
-    return (win.join(st, ["topic", "partition", "offset"])
-               .filter(W.counted("window_end", "stream_time", grace_s)))
+    raw = records.filter(F.col("value").isNotNull()) \
+        .select("topic", "partition", "offset", "timestamp", "value")
+    yields_token = F.size(tokens(utf8_text("value"))) > 0
+    st = W.with_stream_time(raw, dedupe=True, keep=yields_token)
+    toks = explode_tokens(st.withColumn("text", utf8_text("value")).drop("value"), text="text")
+    return W.assign_windows(toks, size_s).filter(W.counted("window_end", "stream_time", grace_s))
 
 
 def word_count_tumbling(records: DataFrame) -> DataFrame:
