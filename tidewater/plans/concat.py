@@ -78,12 +78,14 @@ def concat_by_key_window(records: DataFrame, size_s: float = WINDOW_S,
                          grace_s: float = GRACE_S) -> DataFrame:
     """Per key and tumbling window, values concatenated in order; late ones dropped.
 
-    Stream time is per partition over the kept records (non-null key and value).
+    Stream time is per partition over the kept records (non-null key and
+    value); dump copies are dropped inside the stream-time shuffle.
     """
-    v = _values(records.filter(F.col("key").isNotNull()), keep=("key",)) \
-        .withColumn("key", utf8_text("key"))
-    st = W.with_stream_time(v)
-    win = W.assign_windows(st, size_s).filter(W.counted("window_end", "stream_time", grace_s))
+    raw = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull()) \
+        .select("topic", "partition", "offset", "timestamp", "key", "value")
+    st = W.with_stream_time(raw, dedupe=True)
+    v = st.withColumn("key", utf8_text("key")).withColumn("text", utf8_text("value")).drop("value")
+    win = W.assign_windows(v, size_s).filter(W.counted("window_end", "stream_time", grace_s))
     return ordered.concat_in_order(win, ["key", "window_start", "window_end"], "text", ORDER)
 
 

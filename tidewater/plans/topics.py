@@ -37,9 +37,9 @@ def partition_offset_report(*topics: DataFrame) -> DataFrame:
 
 def out_of_order_report(*topics: DataFrame) -> DataFrame:
     """Per (topic, partition): records behind an earlier record's timestamp, and by how much."""
-    recs = distinct_records(_union([t.select("topic", "partition", "offset", "timestamp",
-                                             "timestampType") for t in topics]))
-    st = W.with_stream_time(recs)
+    recs = _union([t.select("topic", "partition", "offset", "timestamp", "timestampType")
+                   for t in topics])
+    st = W.with_stream_time(recs, dedupe=True)
     behind = W.event_micros("stream_time") - W.event_micros("timestamp")
     return (st.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"),
