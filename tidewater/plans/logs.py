@@ -53,13 +53,13 @@ def level_counts(records: DataFrame) -> DataFrame:
 def count_by_key(records: DataFrame) -> DataFrame:
     """All-time records per record key (UTF-8 text); null keys dropped."""
     keyed = records.filter(F.col("key").isNotNull()).select(*ID, "key")
-    return (distinct_records(keyed).groupBy(utf8_text("key").alias("key"))
+    return (distinct_rows(keyed).groupBy(utf8_text("key").alias("key"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys whose share of all records (null keys in the total) reaches ``min_share``."""
-    per_key = (distinct_records(records.select(*ID, "key"))
+    per_key = (distinct_rows(records.select(*ID, "key"))
                .groupBy(utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("records")))
     total = per_key.select(F.sum("records")).scalar()
     return (per_key.filter(F.col("key").isNotNull())

@@ -51,8 +51,8 @@ def out_of_order_report(*topics: DataFrame) -> DataFrame:
 
 def key_partition_spread(*topics: DataFrame) -> DataFrame:
     """Keys (as bytes) found in two or more partitions of a topic, with record counts."""
-    keyed = distinct_records(_union([t.filter(F.col("key").isNotNull())
-                                     .select("topic", "partition", "offset", "key") for t in topics]))
+    keyed = distinct_rows(_union([t.filter(F.col("key").isNotNull())
+                                  .select("topic", "partition", "offset", "key") for t in topics]))
     per_part = keyed.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_part.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("partitions"),
                                                    F.sum("_n").alias("records"))
