@@ -102,7 +102,7 @@ def json_type(v: Column) -> Column:
     return (F.when(v.isNull(), F.lit(None))
             .when(s == "STRING", "string")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when((prec != "") & (prec.cast("int") >= 19), "integer")
+            .when(F.coalesce(prec.try_cast("int") >= 19, F.lit(False)), "integer")
             .when((s == "DOUBLE") | (s == "FLOAT") | s.startswith("DECIMAL"), "number")
             .when(s == "BOOLEAN", "boolean")
             .when(s == "VOID", "null")
