@@ -109,15 +109,26 @@ def test_count_anomalies(spark, tables):
     lo, hi = min(counts), max(counts)
     grid = {s: counts.get(s, 0) for s in range(lo, hi + 1, 60 * S)}
     slot = {s: (B.from_us(s).hour * 60 + B.from_us(s).minute) // 60 for s in grid}
-    by_slot = {}
-    for s, c in grid.items():
-        by_slot.setdefault(slot[s], []).append(c)
-    stats = {k: (sum(v) / len(v), math.sqrt(sum((x - sum(v) / len(v)) ** 2 for x in v) / len(v)))
-             for k, v in by_slot.items()}
+    seen = {}
+    exp = {}
+    for s in sorted(grid):
+        prev = seen.setdefault(slot[s], [])
+        if prev:
+            mean = sum(prev) / len(prev)
+            sd = math.sqrt(sum((x - mean) ** 2 for x in prev) / len(prev))
+        else:
+            mean = sd = None
+        flag = bool(len(prev) >= 60 and sd and abs(grid[s] - mean) >= 3 * sd)
+        exp[s] = (grid[s], mean, sd, len(prev), flag)
+        prev.append(grid[s])
     got = {r["window_start"]: r for r in to_py(L.fatal_count_anomalies(logs(spark, tables)))}
-    assert set(got) == set(grid)
+    assert set(got) == set(exp)
     for s, r in got.items():
-        mean, sd = stats[slot[s]]
-        assert r["count"] == grid[s] and math.isclose(r["expected"], mean)
-        assert math.isclose(r["stddev"], sd, abs_tol=1e-9)
-        assert r["anomaly"] == (sd > 0 and abs(grid[s] - mean) >= 3 * sd)
+        c, mean, sd, n, flag = exp[s]
+        assert r["count"] == c and r["history"] == n
+        tie = sd and abs(abs(c - mean) - 3 * sd) < 1e-9  # exactly at the threshold
+        assert tie or r["anomaly"] == flag
+        if mean is None:
+            assert r["expected"] is None
+        else:
+            assert math.isclose(r["expected"], mean) and math.isclose(r["stddev"], sd, abs_tol=1e-9)

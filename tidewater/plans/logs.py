@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -405,14 +405,17 @@ def fatal_bursts(records: DataFrame, gap_s: float = 300, chunk_s: float = 3600)
             .drop("_burst"))
 
 
-def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0,
-                          slot_minutes: int = 60) -> DataFrame:
+def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0, slot_minutes: int = 60,
+                          min_history: int = 60) -> DataFrame:
     """Flag closed FATAL windows whose count departs from the usual count for their time of day.
 
-    The baseline per time-of-day slot (default: hour of day) is the mean and
-    standard deviation of closed window counts over the whole history, with
-    windows that saw no FATAL record counted as zero.  A window is flagged
-    when ``|count - mean| >= z_threshold * stddev`` (and stddev > 0).
+    The usual count is learned from history only: for a window in a given
+    time-of-day slot (default: its hour of day), the mean and standard
+    deviation of the closed window counts of that slot *before* it, windows
+    without FATAL records counting as zero.  A window is flagged when at
+    least ``min_history`` earlier windows exist, the deviation is positive
+    and ``|count - mean| >= z_threshold * stddev``.  The per-slot history is
+    bounded by the time span, not by the number of records.
     """
     counts = fatal.fatal_window_counts(records)
     bounds = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
@@ -424,15 +427,17 @@ def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0,
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
     minute_of_day = F.hour("window_start") * 60 + F.minute("window_start")
     full = full.withColumn("slot", (minute_of_day / slot_minutes).cast("int"))
-    base = full.groupBy("slot").agg(F.avg("count").alias("expected"),
-                                    F.stddev_pop("count").alias("stddev"),
-                                    F.count(F.lit(1)).alias("history"))
-    out = full.join(base, ["slot"])
+    past = Window.partitionBy("slot").orderBy("window_start") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    out = full.select("window_start", "window_end", "count", "slot",
+                      F.avg("count").over(past).alias("expected"),
+                      F.stddev_pop("count").over(past).alias("stddev"),
+                      F.count("count").over(past).alias("history"))
     z = (F.col("count") - F.col("expected")) / F.col("stddev")
+    usable = (F.col("history") >= min_history) & (F.col("stddev") > 0)
     return out.select("window_start", "window_end", "count", "slot", "expected", "stddev",
-                      F.when(F.col("stddev") > 0, z).alias("z"),
-                      F.coalesce((F.col("stddev") > 0) & (F.abs(z) >= z_threshold),
-                                 F.lit(False)).alias("anomaly"))
+                      "history", F.when(usable, z).alias("z"),
+                      F.coalesce(usable & (F.abs(z) >= z_threshold), F.lit(False)).alias("anomaly"))
 
 
 # --- the same results stated in SQL (DuckDB, over views named after the tables) ---
