@@ -48,10 +48,16 @@ class VersionedTable:
         return f"{self.root}/v={batch_id:012d}"
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state as of the end of ``batch_id - 1`` (empty before the first batch)."""
-        if batch_id > 0 and _exists(spark, self.path(batch_id - 1)):
-            return spark.read.schema(self.schema).parquet(self.path(batch_id - 1))
-        return spark.createDataFrame([], self.schema)
+        """The state as of the end of ``batch_id - 1`` (empty before the first batch).
+
+        Every batch writes every state table, so a missing previous version
+        means lost state; that stops the job instead of silently starting over.
+        """
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        if not _exists(spark, self.path(batch_id - 1)):
+            raise RuntimeError(f"state version {batch_id - 1} missing under {self.root}")
+        return spark.read.schema(self.schema).parquet(self.path(batch_id - 1))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id``, then prune this run's older versions.
