@@ -126,7 +126,10 @@ def merge_topics_stream(out_dir: str, state_dir: str) -> AppendRecords:
 
 
 class FatalWindows:
-    """The flagship count, continuously: each closed window appended once, never revised.
+    """Windowed counts, continuously: each closed window appended once, never revised.
+
+    By default the flagship FATAL count; ``events`` and ``group_cols`` make it
+    count other records per group (see :func:`level_windows_stream`).
 
     A FATAL record counts in a window unless ``end + grace <= stream time``
     of its partition.  A window is final once every partition's stream time
@@ -136,34 +139,42 @@ class FatalWindows:
     time seen, as the batch job does.
     """
 
-    _OPEN = T.StructType([T.StructField("window_start", T.TimestampType()),
-                          T.StructField("window_end", T.TimestampType()),
-                          T.StructField("count", T.LongType())])
-
     def __init__(self, out_dir: str, state_dir: str, grace_s: float = 0.0,
-                 threshold: int | None = None, rejects_dir: str | None = None):
+                 threshold: int | None = None, rejects_dir: str | None = None,
+                 events=None, group_cols: tuple[str, ...] = ()):
+        """``events(batch)`` picks the counted records as (topic, partition,
+        offset, timestamp, *group_cols); the default picks FATAL records.
+        Group columns are text (for example the log level)."""
         self.out_dir, self.grace_s, self.threshold = out_dir, grace_s, threshold
         self.rejects_dir = rejects_dir
+        self.events = events or (lambda b: b.filter(fatal.fatal_flag("value")).select(
+            "topic", "partition", "offset", "timestamp"))
+        self.group_cols = list(group_cols)
+        self._open_schema = T.StructType(
+            [T.StructField(g, T.StringType()) for g in self.group_cols]
+            + [T.StructField("window_start", T.TimestampType()),
+               T.StructField("window_end", T.TimestampType()),
+               T.StructField("count", T.LongType())])
         self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
-        self.open = VersionedTable(f"{state_dir}/open", self._OPEN)
+        self.open = VersionedTable(f"{state_dir}/open", self._open_schema)
         self.read_parts = VersionedTable(f"{state_dir}/read_parts", _PARTS)
 
     def _emit(self, ready: DataFrame) -> DataFrame:
-        out = ready.select("window_start", "window_end", "count")
+        out = ready.select(*self.group_cols, "window_start", "window_end", "count")
         return out.filter(F.col("count") >= self.threshold) if self.threshold else out
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parts, opened = self.parts.read(spark, batch_id), self.open.read(spark, batch_id)
-        ev = _new_records(batch.filter(fatal.fatal_flag("value"))
-                          .select("topic", "partition", "offset", "timestamp"), parts).persist()
+        ev = _new_records(self.events(batch), parts).persist()
         st = _with_prior_stream_time(ev, parts)
         pairs = W.assign_windows(st, fatal.SIZE_S, fatal.ADVANCE_S) \
             .filter(W.counted("window_end", "stream_time", self.grace_s))
-        inc = pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+        key = [*self.group_cols, "window_start", "window_end"]
+        inc = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
         new_parts = _advance(parts, ev).persist()
         low = new_parts.select(F.min("stream_time")).scalar()
-        merged = (opened.unionByName(inc).groupBy("window_start", "window_end")
+        merged = (opened.unionByName(inc).groupBy(*key)
                   .agg(F.sum("count").cast("long").alias("count"))
                   .withColumn("_done", W.closed("window_end", low, self.grace_s))).persist()
         write_batch_output(self._emit(merged.filter("_done")), self.out_dir, batch_id)
@@ -199,7 +210,22 @@ class FatalWindows:
                            self.out_dir, FINAL_BATCH)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_output(spark, self.out_dir, self._OPEN).drop("batch_id")
+        return read_output(spark, self.out_dir, self._open_schema).drop("batch_id")
+
+
+def level_windows_stream(out_dir: str, state_dir: str, grace_s: float = 0.0) -> FatalWindows:
+    """Closed 3-minute/1-minute windows per log level, each emitted once.
+
+    Records with a string ``log_event`` count and advance stream time; the
+    level is the group.
+    """
+    def leveled(batch: DataFrame) -> DataFrame:
+        return (logs.parsed(batch)
+                .select("topic", "partition", "offset", "timestamp",
+                        logs.level_of().alias("log_event"))
+                .filter(F.col("log_event").isNotNull()))
+    return FatalWindows(out_dir, state_dir, grace_s=grace_s, events=leveled,
+                        group_cols=("log_event",))
 
 
 class WordCounts:
