@@ -25,16 +25,20 @@ RETENTION_S = 86_400                         # one day of window retention
 GRACE_S = RETENTION_S - SIZE_S               # late data accepted for a day less the size
 
 
-def lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct records with a non-null line, decoded to ``text``."""
-    rows = records.filter(F.col("value").isNotNull()) \
-        .select("topic", "partition", "offset", "timestamp", *keep, "value")
+def lines(records: DataFrame, keep: tuple[str, ...] = (), with_time: bool = False) -> DataFrame:
+    """Distinct records with a non-null line, decoded to ``text``.
+
+    Only the columns a job uses are read and shuffled: ``timestamp`` only
+    with ``with_time``, plus any ``keep`` columns.
+    """
+    cols = ["topic", "partition", "offset", *(["timestamp"] if with_time else []), *keep]
+    rows = records.filter(F.col("value").isNotNull()).select(*cols, "value")
     return distinct_rows(rows).withColumn("text", utf8_text("value")).drop("value")
 
 
-def token_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per token: topic, partition, offset, timestamp, keep..., position, word."""
-    return explode_tokens(lines(records, keep), text="text")
+def token_rows(records: DataFrame, keep: tuple[str, ...] = (), with_time: bool = False) -> DataFrame:
+    """One row per token: topic, partition, offset, [timestamp,] keep..., position, word."""
+    return explode_tokens(lines(records, keep, with_time), text="text")
 
 
 def tokenize(records: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def top_words(records: DataFrame, k: int = 100) -> DataFrame:
 
 def top_words_per_window(records: DataFrame, k: int = 10, size_s: float = SIZE_S) -> DataFrame:
     """Per tumbling window, the ``k`` most frequent non-empty words (every token counts)."""
-    toks = W.assign_windows(token_rows(records).filter(F.col("word") != ""), size_s)
+    toks = W.assign_windows(token_rows(records, with_time=True).filter(F.col("word") != ""), size_s)
     counts = toks.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count"))
     top = ordered.top_k(counts, ["window_start", "window_end"], [F.desc("count"), F.asc("word")],
                         k, ["word"])
