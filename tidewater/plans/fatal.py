@@ -24,7 +24,7 @@ from tidewater.functions import encoding, payload
 from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
-from tidewater.sources.topics import distinct_records, distinct_rows, read_topic, utf8_text
+from tidewater.sources.topics import distinct_rows, read_topic, utf8_text
 
 SIZE_S = 180
 ADVANCE_S = 60
@@ -52,7 +52,7 @@ def fatal_events(records: DataFrame, keep: tuple[str, ...] = (), level: str = "F
     """
     cols = ["topic", "partition", "offset", "timestamp", *keep]
     rows = records.filter(fatal_flag("value", level)).select(*cols)
-    return distinct_records(rows) if dedupe else rows
+    return distinct_rows(rows) if dedupe else rows
 
 
 def counted_windows(events: DataFrame, grace_s: float, size_s: float = SIZE_S,
