@@ -54,3 +54,19 @@ def test_word_counts_stream_updates(spark):
     rows = [(0, 0, "a b a"), (1, 1, "b"), (1, 1, "b"), (2, 2, "")]
     run_one_record_per_batch(spark, job, rows)
     assert {r.word: r["count"] for r in job.result(spark).collect()} == {"a": 2, "b": 2, "": 1}
+
+
+def test_tumbling_state_drops_windows_past_retention(spark):
+    work = tempfile.mkdtemp()
+    job = jobs.TumblingWordCounts(f"{work}/out", f"{work}/state")
+    two_days = 2 * 86_400
+    run_one_record_per_batch(spark, job, [(0, 0, "a"), (1, two_days, "b"), (2, two_days + 1, "b")])
+    got = {(r.word, rel(r.window_start)): r["count"] for r in job.result(spark).collect()}
+    t0 = int(T0.timestamp())
+
+    def start(sec):  # epoch-aligned 65-second window start, relative to T0
+        return (t0 + sec) // 65 * 65 - t0
+
+    assert got == {("a", start(0)): 1, ("b", start(two_days)): 2}
+    state = {(r.word, rel(r.window_start)) for r in job.counts.latest(spark).collect()}
+    assert state == {("b", start(two_days))}
