@@ -108,3 +108,61 @@ def test_tokens(spark):
     df = spark.createDataFrame([(t,) for t, _ in TOKEN_CASES] + [(None,)], "t string")
     got = [r.tok for r in df.select(tokens("t").alias("tok")).collect()]
     assert got == [e for _, e in TOKEN_CASES] + [None]
+
+
+def random_payloads(n=600, seed=7):
+    """Random JSON-like payloads with common corruptions (made up for the test)."""
+    import random
+    rnd = random.Random(seed)
+    words = ["FATAL", "INFO", "fatal", " FATAL", "Wärme", "é\\u00e9", "a}b", "x]y", 'q\\"uote', "🙂"]
+
+    def value(depth=0):
+        k = rnd.randint(0, 7 if depth < 2 else 4)
+        if k == 0:
+            return json.dumps(rnd.choice(words), ensure_ascii=rnd.random() < 0.5)
+        if k == 1:
+            return str(rnd.randint(-10**20, 10**20))
+        if k == 2:
+            return rnd.choice(["1.0", "-0.5", "1e3", "2E-2", "0", "true", "false", "null"])
+        if k == 3:
+            return '"' + rnd.choice(words) + '"'
+        if k in (4, 5):
+            return obj(depth + 1)
+        return "[" + ",".join(value(depth + 1) for _ in range(rnd.randint(0, 3))) + "]"
+
+    def obj(depth=0):
+        names = ["log_event", "svc", "msg", "bytes", "LOG_EVENT", "a"]
+        members = [f'"{rnd.choice(names)}":{value(depth)}' for _ in range(rnd.randint(0, 4))]
+        if rnd.random() < 0.5:
+            members.insert(rnd.randint(0, len(members)), f'"log_event":{value(depth + 2)}')
+        return "{" + rnd.choice([",", ", "]).join(members) + "}"
+
+    out = []
+    for _ in range(n):
+        s = obj()
+        m = rnd.randint(0, 11)
+        if m == 1:
+            s = s + rnd.choice([" x", "}", "]", ",", "{}", ' "t"', "\\n\\t"])
+        elif m == 2 and s.endswith("}") and len(s) > 2:
+            s = s[:-1] + ",}"
+        elif m == 3:
+            s = s.replace('"', "'")
+        elif m == 4:
+            s = "[" + s + "]"
+        elif m == 5:
+            s = s[: rnd.randint(0, len(s))]
+        elif m == 6:
+            s = rnd.choice([" ", "\\t", "\\n"]) + s + rnd.choice([" ", "\\r\\n", ""])
+        out.append(s)
+    return out
+
+
+def test_random_payloads_match_python(spark):
+    vals = random_payloads()
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    pv = P.parse_object("v")
+    out = df.select(P.reject_reason("v", pv).alias("reason"), P.is_level(pv).alias("fatal")).collect()
+    mismatches = [(v, python_rule(v), r.reason or ("fatal" if r.fatal else "other"))
+                  for v, r in zip(vals, out)
+                  if python_rule(v) != (r.reason or ("fatal" if r.fatal else "other"))]
+    assert not mismatches, mismatches[:5]
