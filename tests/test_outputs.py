@@ -88,3 +88,16 @@ def test_command_line_run(spark):
     d = tempfile.mkdtemp()
     assert main(["run", "fatal_total", "--tables", tables(), "--out", f"{d}/t"]) == 0
     assert spark.read.parquet(f"{d}/t").first()["key"] == "value"
+
+
+def test_flagship_output_records_round_trip(spark):
+    from tidewater.plans import fatal
+    recs = read_topic(spark, os.path.join(tables(), "log_records.parquet"))
+    d = tempfile.mkdtemp()
+    out = fatal.fatal_window_output_records(recs)
+    sinks.write_records(out, f"{d}/topic", mode="overwrite")
+    back = {(bytes(r.key).decode("utf-8"), bytes(r.value).decode("utf-8"))
+            for r in spark.read.parquet(f"{d}/topic").collect()}
+    assert back == {(r.key, r.value) for r in out.collect()}
+    again = {(r.key, r.value) for r in fatal.fatal_window_output_records(recs).collect()}
+    assert again == back
