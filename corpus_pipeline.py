@@ -9,21 +9,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import exact_dedup, mixing
+from tidewater.llm import exact_dedup, jaccard_join, language, mixing, packing
 from tidewater.session import scratch_path
 
 
+def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that are in no language at all."""
+    return language.keep_identified(docs)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one of the documents with the same text."""
     return exact_dedup.keep_one_copy(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of similar ones."""
+    return jaccard_join.keep_one_of_similar(docs)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat or leave out documents until each source has its share."""
     return mixing.mixed_documents(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut the documents into training sequences of token ids."""
+    return packing.pack_documents(docs, packing.default_tokenizer())
+
+
 STAGES = [
+    ("language_id", identify_language),
     ("exact_dedup", drop_exact_copies),
+    ("jaccard_join", drop_near_copies),
     ("source_mixing", mix_to_weights),
+    ("packing", pack_sequences),
 ]
 
 
