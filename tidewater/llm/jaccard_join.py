@@ -8,12 +8,14 @@ transpose, computed in blocks of shingles:
 2. Shingles are ordered from rare to frequent.  Two sets of Jaccard similarity
    of at least t share one of the first ``n - ceil(t * n) + 1`` shingles of
    each, so only those entries of the matrix enter the product.
-3. A block holds a range of shingles.  Rows that meet in a column are first
-   linked to one row of that column only; the overlap is then accumulated over
-   the whole sets.  In a group of near copies this finds one component without
-   forming its pairs.
-4. Only columns that still span several components are multiplied out, and
-   pairs whose sizes and positions rule out the needed overlap are discarded.
+3. A block holds a share of the shingles.  Rows that meet in a column are first
+   paired with the column's few smallest rows only.  In a group of near copies this
+   finds one component without forming its pairs.
+4. Only columns that still span several components are multiplied out, across
+   components.
+5. A pair's overlap is accumulated over its columns.  Pairs that cannot reach
+   the overlap their sizes call for, even if all that did not enter the product
+   were shared, are discarded; the others are settled on their whole sets.
 """
 
 from __future__ import annotations
@@ -138,26 +140,50 @@ def _postings(size: int, threshold: Fraction, blocks: int, frequent):
     return run
 
 
-COLUMNS = pa.schema([("shingle", pa.int64()), ("row", pa.int64()), ("size", pa.int32()),
-                     ("at", pa.int32()), ("centre", pa.int64())])
+#: Rows of a column that all its rows are paired with at first.
+CENTRES = 24
+MEETINGS = pa.schema([("shingle", pa.int64()), ("a", pa.int64()), ("size_a", pa.int32()), ("at_a", pa.int32()),
+                      ("b", pa.int64()), ("size_b", pa.int32()), ("at_b", pa.int32())])
 
 
-def _shared_columns(block: pa.Table) -> pa.Table:
-    """The entries of shingles that several rows hold, each with the smallest of those rows."""
+def _can_link(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether the sizes of two sets, and the places of a shared shingle in them, allow the overlap."""
+    most = np.minimum(x["at"], y["at"]) + np.minimum(x["size"] - x["at"], y["size"] - y["at"]).astype(np.int64)
+    t, whole = threshold.numerator, threshold.denominator
+    return most * (t + whole) >= (x["size"].astype(np.int64) + y["size"]) * t
+
+
+def _shared_columns(block: pa.Table, threshold: Fraction) -> pa.Table:
+    """The entries of shingles that several rows hold, and the pairs of each with the column's centres.
+
+    An entry has no b; a pair has no shingle.
+    """
     entries = np.concatenate([np.frombuffer(x.as_buffer(), POSTING) for x in block.column("entries")])
-    order = np.lexsort((entries["row"], entries["shingle"]))
-    shingle, row = entries["shingle"][order], entries["row"][order]
-    fresh = np.ones(len(order), bool)  # the same row may come from several tasks
+    entries = entries[np.lexsort((entries["row"], entries["shingle"]))]
+    shingle, row = entries["shingle"], entries["row"]
+    fresh = np.ones(len(entries), bool)  # the same row may come from several tasks
     fresh[1:] = (shingle[1:] != shingle[:-1]) | (row[1:] != row[:-1])
-    order, shingle = order[fresh], shingle[fresh]
-    begins = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
-    lengths = np.diff(begins, append=len(shingle))
-    keep = np.repeat(lengths > 1, lengths)
-    entries, centre = entries[order], np.repeat(entries["row"][order][begins], lengths)
-    entries = entries[keep]
-    return pa.table([entries["shingle"].view(np.int64), np.ascontiguousarray(entries["row"]),
-                     np.ascontiguousarray(entries["size"]), np.ascontiguousarray(entries["at"]),
-                     centre[keep]], schema=COLUMNS)
+    entries = entries[fresh]
+    begins = np.flatnonzero(np.concatenate(([True], entries["shingle"][1:] != entries["shingle"][:-1])))
+    lengths = np.diff(begins, append=len(entries))
+    entries, lengths = entries[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    place = np.arange(len(entries)) - begin
+
+    def table(shingles: pa.Array, x: np.ndarray, others: list[pa.Array]) -> pa.Table:
+        own = [pa.array(np.ascontiguousarray(x[name])) for name in ("row", "size", "at")]
+        return pa.table([shingles, *own, *others], schema=MEETINGS)
+
+    found = [table(pa.array(entries["shingle"].view(np.int64)), entries,
+                   [pa.nulls(len(entries), f.type) for f in list(MEETINGS)[4:]])]
+    for k in range(CENTRES):
+        later = np.flatnonzero(place > k)
+        x, centre = entries[later], entries[begin[later] + k]
+        able = _can_link(x, centre, threshold)
+        x, centre = x[able], centre[able]
+        found.append(table(pa.nulls(len(x), pa.int64()), x,
+                           [pa.array(np.ascontiguousarray(centre[name])) for name in ("row", "size", "at")]))
+    return pa.concat_tables(found)
 
 
 def _filter_bits(rows: DataFrame) -> np.ndarray:
@@ -212,8 +238,32 @@ def _overlapping(threshold: Fraction):
     return run
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The (a, b) of ``pairs`` whose whole sets are similar enough."""
+def promising(met: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that can still reach the threshold, from one row for each column they share.
+
+    ``met`` has (a, b, size_a, size_b, at_a, at_b), where ``at`` is the place of
+    the shared shingle in the order of either set.  After the last one, at most
+    the rest of either set can be shared as well.
+    """
+    t, whole = threshold.numerator, threshold.denominator
+    counted = met.groupBy("a", "b", "size_a", "size_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+    outside = F.ceil(F.greatest("size_a", "size_b") * t / whole) - 1
+    after = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+    most = F.col("shared") + F.least(outside, after)
+    return counted.where(most * (t + whole) >= (F.col("size_a") + F.col("size_b")) * t).select("a", "b")
+
+
+def linked_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, threshold: Fraction, path: str) -> DataFrame:
+    """The pairs of rows whose whole sets are similar enough; intermediate tables go under ``path``."""
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    if pairs.isEmpty():
+        return pairs
+    wanted = spark.sparkContext.broadcast(_filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("row"))))
+    docs.mapInArrow(_whole_sets(shingle_words, wanted), "row long, shingles binary").write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets").dropDuplicates(["row"])
     with_sets = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                  .select("a", "b", "set_a", "set_b"))
     return with_sets.mapInArrow(_overlapping(threshold), "a long, b long")
@@ -249,32 +299,33 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     blocks = max(64, int(entries / block_entries))
 
     (texts.mapInArrow(_postings(shingle_words, limit, blocks, frequent), "block int, entries binary")
-     .groupBy("block").applyInArrow(_shared_columns, "shingle long, row long, size int, at int, centre long")
-     .write.parquet(f"{path}/columns"))
-    columns = spark.read.parquet(f"{path}/columns")
-    wanted = spark.sparkContext.broadcast(_filter_bits(columns.select("row").distinct()))
-    texts.mapInArrow(_whole_sets(shingle_words, wanted), "row long, shingles binary").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets").dropDuplicates(["row"])
-
-    starred = columns.where("row != centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
-    linked_pairs(starred, sets, limit).write.parquet(f"{path}/links/step=1")
-    first = connected_components(spark.read.parquet(f"{path}/links/step=1"))
+     .groupBy("block").applyInArrow(
+         lambda block: _shared_columns(block, limit), "shingle long, a long, size_a int, at_a int, b long, size_b int, at_b int")
+     .write.parquet(f"{path}/meetings"))
+    meetings = spark.read.parquet(f"{path}/meetings")
+    starred = meetings.where("b is not null").drop("shingle")
+    (linked_pairs(texts, promising(starred, limit), shingle_words, limit, f"{path}/starred")
+     .write.parquet(f"{path}/links/step=1"))
+    first = connected_components(spark.read.parquet(f"{path}/links/step=1").select("a", "b"))
 
     # Columns that still span components: multiply them out across components.
-    grouped = (columns.drop("centre").join(first, columns["row"] == first["node"], "left")
+    columns = meetings.where("b is null").select(
+        "shingle", F.col("a").alias("row"), F.col("size_a").alias("size"), F.col("at_a").alias("at"))
+    grouped = (columns.join(first, columns["row"] == first["node"], "left")
                .withColumn("component", F.coalesce("component", "row")).drop("node"))
     open_columns = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                     .where("x < y").select("shingle"))
     spread = grouped.join(open_columns, "shingle")
     x, y = spread.alias("x"), spread.alias("y")
-    # Overlap is at most what remains of either set from the first shared shingle on.
-    share = limit / (1 + limit)
-    possible = F.expr(f"least(x.size - x.at, y.size - y.at) * {share.denominator}L"
-                      f" >= {share.numerator}L * (x.size + y.size)")
+    able = F.expr("least(x.at, y.at) + least(x.size - x.at, y.size - y.at)") * (
+        limit.numerator + limit.denominator) >= (F.col("x.size") + F.col("y.size")) * limit.numerator
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
-                     & (F.col("x.component") < F.col("y.component")) & possible)
-              .select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct())
-    linked_pairs(across, sets, limit).write.parquet(f"{path}/links/step=2")
+                     & (F.col("x.component") < F.col("y.component")) & able)
+              .select(F.col("x.row").alias("a"), F.col("y.row").alias("b"),
+                      F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"),
+                      F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b")))
+    (linked_pairs(texts, promising(across, limit), shingle_words, limit, f"{path}/across")
+     .write.parquet(f"{path}/links/step=2"))
 
     links = spark.read.parquet(f"{path}/links").select("a", "b")
     groups = connected_components(links)
