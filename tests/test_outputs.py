@@ -45,6 +45,17 @@ def test_log_ingest_rerun_leaves_same_table(spark):
     assert q.filter("reason IS NULL").count() == 0
 
 
+def test_loads_of_one_date_keep_each_others_rows(spark):
+    recs = read_topic(spark, os.path.join(tables(), "log_records.parquet"))
+    first, late = recs.where("offset % 3 != 0"), recs.where("offset % 3 = 0")
+    d = tempfile.mkdtemp()
+    for part in (first, late, first, late):
+        logs.write_log_ingest(*logs.log_ingest(part), f"{d}/logs", f"{d}/quarantine")
+    valid, quarantine = logs.log_ingest(recs)
+    assert spark.read.parquet(f"{d}/logs").count() == valid.count()
+    assert spark.read.parquet(f"{d}/quarantine").count() == quarantine.count()
+
+
 def test_resume_commits_after_write(spark):
     d = tempfile.mkdtemp()
     commits_path = f"{d}/commits"

@@ -12,7 +12,7 @@ def test_required_settings_are_applied(spark):
 
 def test_checkpoint_root_is_read_from_the_session(spark):
     root = checkpoint_root(spark)
-    assert spark.conf.get("spark.checkpoint.dir") == root
+    assert spark.sparkContext.getCheckpointDir()
     assert checkpoint_root(spark) == root
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b and a.startswith(root.rstrip("/") + "/job-")

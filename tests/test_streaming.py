@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from tidewater.sources.topics import RECORD_SCHEMA
 from tidewater.streaming import jobs
 
@@ -70,3 +71,21 @@ def test_tumbling_state_drops_windows_past_retention(spark):
     assert got == {("a", start(0)): 1, ("b", start(two_days)): 2}
     state = {(r.word, rel(r.window_start)) for r in job.counts.latest(spark).collect()}
     assert state == {("b", start(two_days))}
+
+
+def test_windows_wait_for_a_partition_that_starts_late(spark):
+    work = tempfile.mkdtemp()
+    job = jobs.FatalWindows(f"{work}/out", f"{work}/state", expected_partitions=2)
+
+    def batch(partition, *seconds):
+        return spark.createDataFrame([(None, b'{"log_event": "FATAL"}', "t", partition, s, T0 + dt.timedelta(seconds=s), 0)
+                                      for s in seconds], RECORD_SCHEMA)
+
+    job.process(batch(0, 10, 900), 0)
+    assert job.result(spark).count() == 0
+    job.process(batch(1, 10, 900), 1)
+    counts = {rel(r.window_start): r["count"] for r in job.result(spark).collect()}
+    assert counts == {-120: 2, -60: 2, 0: 2}
+    job.finish(spark)
+    with pytest.raises(RuntimeError):
+        job.process(batch(0, 1000), 2)

@@ -35,6 +35,9 @@ def running_count(df: DataFrame, key_cols: list[str], order_cols: list[str],
     i = order_cols.index(offset)
     outer = order_cols[:i]            # e.g. topic, partition
     inner = order_cols[i:]            # offset and tie-breakers
+    # Saying that pieces have no null keeps both sides of the join below on one scan.
+    for name in outer:
+        df = df.filter(F.col(name).isNotNull())
     b = df.withColumn("_bucket", _bucket(offset, bucket_size))
     piece = [*key_cols, *outer, "_bucket"]
     sizes = b.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))

@@ -86,6 +86,12 @@ def fatal_ratio_minute(records: DataFrame) -> DataFrame:
             .withColumn("fatal_ratio", F.col("fatal") / F.col("leveled")))
 
 
+def total_bytes(start: int = 0) -> Column:
+    """Sum of ``bytes`` from ``start``; null when it does not fit in 64 bits."""
+    exact = F.coalesce(F.sum(F.col("bytes").cast("decimal(38,0)")), F.lit(0))
+    return (exact + F.lit(start)).try_cast("long")
+
+
 def service_level_daily(records: DataFrame) -> DataFrame:
     """Per UTC day, service and level: records and the sum of integer ``bytes``."""
     rows = distinct_records(parsed(records).select(
@@ -94,7 +100,7 @@ def service_level_daily(records: DataFrame) -> DataFrame:
         P.int64_member("pv", "bytes").alias("bytes"))).filter("svc IS NOT NULL AND log_event IS NOT NULL")
     return (rows.groupBy("day", "svc", "log_event")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes_total")))
+                 total_bytes().alias("bytes_total")))
 
 
 # --- rejects and typed loading ---------------------------------------------
@@ -154,18 +160,24 @@ def log_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_log_ingest(valid: DataFrame, quarantine: DataFrame, table_dir: str,
-                     quarantine_dir: str) -> None:
-    """Write the log table partitioned by event date, and the quarantine.
+                     quarantine_dir: str, load: str | None = None) -> None:
+    """Add one load to the log table and the quarantine, partitioned by load and event date.
 
-    Dynamic partition overwrite replaces exactly the dates being loaded, so a
-    rerun of the same input leaves the same table.
+    ``load`` names the load, for example after its dump; by default the name
+    is derived from the records it holds.  Repeating a load replaces its own
+    rows only, so late records never displace what earlier loads wrote for
+    the same date.
     """
-    (valid.withColumn("event_date", F.to_date("timestamp"))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("event_date").parquet(table_dir))
-    (quarantine.withColumn("event_date", F.to_date("timestamp"))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("event_date").parquet(quarantine_dir))
+    valid, quarantine = valid.persist(), quarantine.persist()
+    if load is None:
+        ids = valid.select(*ID).union(quarantine.select(*ID))
+        n, digest = ids.agg(F.count(F.lit(1)), F.sum(F.shiftright(F.xxhash64(*ID), 24))).first()
+        load = f"{n}-{digest or 0:x}"
+    for rows, path in ((valid, table_dir), (quarantine, quarantine_dir)):
+        (rows.withColumns({"load": F.lit(load), "event_date": F.to_date("timestamp")})
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load", "event_date").parquet(path))
+        rows.unpersist()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -229,9 +241,8 @@ def dedup_producer_retries(records: DataFrame) -> DataFrame:
     the partial aggregate folds repeats before the shuffle.
     """
     g = (records.groupBy("topic", "partition", "key", "value", "timestamp")
-         .agg(F.min(F.struct("offset", "timestampType")).alias("_first")))
-    return g.select("key", "value", "topic", "partition", F.col("_first.offset").alias("offset"),
-                    "timestamp", F.col("_first.timestampType").alias("timestampType"))
+         .agg(F.min("offset").alias("offset"), F.min_by("timestampType", "offset").alias("timestampType")))
+    return g.select(*RECORD_COLUMNS)
 
 
 def merge_topics(*topics: DataFrame) -> DataFrame:
@@ -245,15 +256,11 @@ def merge_topics(*topics: DataFrame) -> DataFrame:
 def replay_from_time(records: DataFrame, start: str = "2026-02-05T00:00:00Z") -> DataFrame:
     """Per partition, every record from the first offset whose timestamp reaches ``start``.
 
-    The start offsets are one row per partition, a partial aggregate; the
-    join to them is planned by AQE from the measured size of that table.
+    From that offset on, the partition's stream time has reached ``start``.  It
+    is computed over ranges of offsets, so no task holds a whole partition.
     """
-    start_ts = F.to_timestamp(F.lit(start))
-    starts = (records.filter(F.col("timestamp") >= start_ts)
-              .groupBy("topic", "partition").agg(F.min("offset").alias("_from")))
-    kept = (records.join(starts, ["topic", "partition"], "inner")
-            .filter(F.col("offset") >= F.col("_from")).select(*RECORD_COLUMNS))
-    return distinct_rows(kept)
+    clocked = W.with_stream_time(records, dedupe=True, bucket_size=1 << 16)
+    return clocked.where(F.col("stream_time") >= F.to_timestamp(F.lit(start))).select(*RECORD_COLUMNS)
 
 
 def latest_value_per_key(records: DataFrame) -> DataFrame:
@@ -315,7 +322,7 @@ def bytes_sum_window(records: DataFrame, size_s: float = 180,
     pairs = fatal.counted_windows(ev, grace_s, size_s, size_s, keep=F.col("_fatal")) \
         .filter("counted")
     return (pairs.groupBy("window_start", "window_end")
-            .agg((F.lit(init) + F.coalesce(F.sum("bytes"), F.lit(0))).cast("long").alias("total"),
+            .agg(total_bytes(init).alias("total"),
                  F.count(F.lit(1)).alias("records")))
 
 
@@ -427,8 +434,9 @@ def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0, slot_min
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
     minute_of_day = F.hour("window_start") * 60 + F.minute("window_start")
     full = full.withColumn("slot", (minute_of_day / slot_minutes).cast("int"))
-    past = Window.partitionBy("slot").orderBy("window_start") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # The two windows before this one share records with it, so they are no history.
+    past = Window.partitionBy("slot").orderBy(F.unix_seconds("window_start")) \
+        .rangeBetween(Window.unboundedPreceding, -180)
     out = full.select("window_start", "window_end", "count", "slot",
                       F.avg("count").over(past).alias("expected"),
                       F.stddev_pop("count").over(past).alias("stddev"),

@@ -124,16 +124,20 @@ def resume_from_commits(commits: DataFrame, topics: list[DataFrame],
     Partitions of the group's topics without a commit start at their first record.
     """
     mine = commits.filter(F.col("group_id") == group_id)
-    last = last_commits(mine, keys=("topic", "partition")).select("topic", "partition",
-                                                                  "committed_offset")
-    group_topics = mine.select("topic").distinct()
+    # One small value, looked up while scanning, instead of a join that would
+    # shuffle payloads by topic: an entry for each of the group's partitions.
+    last = last_commits(mine, keys=("topic", "partition")).select(F.map_from_entries(F.collect_list(
+        F.struct(_partition_name(), "committed_offset")))).scalar()
+    group_topics = mine.select(F.collect_set("topic")).scalar()
     recs = _union([t.select("topic", "partition", "offset", "key", "value", "timestamp")
                    for t in topics])
-    recs = recs.join(group_topics, ["topic"], "left_semi")
-    todo = (recs.join(last, ["topic", "partition"], "left")
-            .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-            .drop("committed_offset"))
-    return distinct_rows(todo)
+    committed = F.try_element_at(last, _partition_name())
+    return distinct_rows(recs.where(F.array_contains(group_topics, F.col("topic"))
+                                    & (committed.isNull() | (F.col("offset") >= committed))))
+
+
+def _partition_name():
+    return F.concat_ws(":", F.col("partition").cast("string"), "topic")
 
 
 def commit_after_write(todo: DataFrame, out_path: str, commits_path: str,

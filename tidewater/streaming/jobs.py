@@ -27,7 +27,7 @@ from tidewater.operators import windows as W
 from tidewater.plans import fatal, logs, words
 from tidewater.session import apply_required_conf
 from tidewater.sources.topics import RECORD_SCHEMA, distinct_records, utf8_text
-from tidewater.streaming.state import VersionedTable, read_output, write_batch_output
+from tidewater.streaming.state import VersionedTable, batch_written, read_output, write_batch_output
 
 FINAL_BATCH = 999_999_999_999  # batch id of the end-of-input flush
 
@@ -141,10 +141,13 @@ class FatalWindows:
 
     def __init__(self, out_dir: str, state_dir: str, grace_s: float = 0.0,
                  threshold: int | None = None, rejects_dir: str | None = None,
-                 events=None, group_cols: tuple[str, ...] = ()):
+                 events=None, group_cols: tuple[str, ...] = (), expected_partitions: int | None = None):
         """``events(batch)`` picks the counted records as (topic, partition,
         offset, timestamp, *group_cols); the default picks FATAL records.
-        Group columns are text (for example the log level)."""
+        Group columns are text (for example the log level).  With
+        ``expected_partitions``, windows wait until that many topic partitions
+        have delivered counted records, so one that starts late still counts."""
+        self.expected_partitions = expected_partitions or 0
         self.out_dir, self.grace_s, self.threshold = out_dir, grace_s, threshold
         self.rejects_dir = rejects_dir
         self.events = events or (lambda b: b.filter(fatal.fatal_flag("value")).select(
@@ -165,6 +168,8 @@ class FatalWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_written(spark, self.out_dir, FINAL_BATCH):
+            raise RuntimeError("finish() has closed the windows of this output; start a new one")
         parts, opened = self.parts.read(spark, batch_id), self.open.read(spark, batch_id)
         ev = _new_records(self.events(batch), parts).persist()
         st = _with_prior_stream_time(ev, parts)
@@ -173,10 +178,11 @@ class FatalWindows:
         key = [*self.group_cols, "window_start", "window_end"]
         inc = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
         new_parts = _advance(parts, ev).persist()
-        low = new_parts.select(F.min("stream_time")).scalar()
+        low = new_parts.select(F.when(
+            F.count(F.lit(1)) >= self.expected_partitions, F.min("stream_time"))).scalar()
         merged = (opened.unionByName(inc).groupBy(*key)
                   .agg(F.sum("count").cast("long").alias("count"))
-                  .withColumn("_done", W.closed("window_end", low, self.grace_s))).persist()
+                  .withColumn("_done", F.coalesce(W.closed("window_end", low, self.grace_s), F.lit(False)))).persist()
         write_batch_output(self._emit(merged.filter("_done")), self.out_dir, batch_id)
         self.open.write(merged.filter(~F.col("_done")), batch_id)
         self.parts.write(new_parts, batch_id)
@@ -401,7 +407,8 @@ class RecordDelivery:
             for r in rows:
                 action(r)
 
-        new.sortWithinPartitions("topic", "partition", "offset").foreachPartition(deliver)
+        (new.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+         .foreachPartition(deliver))
         write_batch_output(new.select("topic", "partition", "offset"), self.log_dir, batch_id)
         self.parts.write(_advance(parts, new, ts=None), batch_id)
         new.unpersist()

@@ -93,6 +93,11 @@ class VersionedTable:
         return spark.createDataFrame([], self.schema)
 
 
+def batch_written(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    """Whether a micro-batch's output is complete."""
+    return _exists(spark, os.path.join(out_dir, f"batch_id={batch_id:012d}"))
+
+
 def write_batch_output(df: DataFrame, out_dir: str, batch_id: int,
                        partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's output under ``batch_id=n``, replacing a partial earlier try."""
