@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidewater.llm.text_arrays import Powers, lower_ascii, mixed, range_hashes, text_blocks, word_bounds
 
@@ -68,7 +69,7 @@ def projected(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return means / np.maximum(np.diff(offsets), 1)[:, None]
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def curve_key(texts: pa.Array) -> pa.Array:
     """Hilbert key of each text; texts without words share the centre."""
     keys = np.zeros(len(texts), np.int64)

@@ -22,6 +22,7 @@ from tidewater.llm.text_arrays import mixed, text_blocks
 from tidewater.session import scratch_path
 
 HASHED = 2048
+RULES = 6
 
 
 def votes(text: Column) -> list[Column]:
@@ -135,8 +136,8 @@ def classify_quality(docs: DataFrame, sample_rows: int = 6000, least_score: floa
     path = scratch_path(spark, "quality")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(2 ** 53)
     texts.select("doc_id", F.array(*votes(F.col("text"))).alias("votes")).write.parquet(path)
-    counted = spark.read.parquet(path).groupBy("votes").count().orderBy("votes").collect()  # at most 3 ** 6 rows
-    good = vote_posteriors(np.array([r.votes for r in counted]).reshape(len(counted), -1),
+    counted = spark.read.parquet(path).groupBy("votes").count().orderBy("votes").collect()  # at most 3 ** RULES rows
+    good = vote_posteriors(np.array([r.votes for r in counted], int).reshape(len(counted), RULES),
                            np.array([r["count"] for r in counted], float))
     posteriors = F.broadcast(spark.createDataFrame(
         [(r.votes, float(g)) for r, g in zip(counted, good, strict=True)], "votes array<int>, good double"))
