@@ -85,8 +85,8 @@ def revealing_terms(docs: DataFrame, neighbours: DataFrame, disclosure: float, s
     entities = neighbours.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
     terms = (docs.select(F.explode(document_frequency(F.col("text"))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
-    counted = together.join(entities, "entity").join(terms, "term").join(F.broadcast(total))
+    counted = (together.join(entities, "entity").join(terms, "term")
+               .withColumn("total", docs.agg(F.count(F.lit(1))).scalar()))
     content = -F.log2(F.col("entity_docs") / F.col("total"))
     mutual = F.log2(F.col("together") * F.col("total") / (F.col("term_docs") * F.col("entity_docs")))
     return counted.where((content > 0) & (mutual >= disclosure * content)).select("entity", "term")
