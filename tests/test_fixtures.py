@@ -70,9 +70,6 @@ def test_concatenation_and_tap(spark):
     df = records(spark, [(0, 0, '{"log_event":"INFO"}'), (1, 1, "x"),
                          (2, 2, '{"log_event":"FATAL"}')])
     assert concat.value_concat(df).first().value == '{"log_event":"INFO"}x{"log_event":"FATAL"}'
-    upd = [r.value for r in concat.value_concat_updates(df).orderBy("offset").collect()]
-    assert upd == ['{"log_event":"INFO"}', '{"log_event":"INFO"}x',
-                   '{"log_event":"INFO"}x{"log_event":"FATAL"}']
     assert [r.offset for r in concat.fatal_tap(df).collect()] == [2]
 
 

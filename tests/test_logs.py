@@ -320,27 +320,18 @@ def test_concatenations(spark, tables):
     assert got == exp
 
 
-def test_value_concat_updates(spark):
-    # The update stream is quadratic in the input, so it is checked on the
-    # smallest tables only, by length and digest of every update.
-    import hashlib
-    import os as _os
-    from support import data_root
-    tables = _os.path.join(data_root(), "sf0.001")
-    rs = sorted(recs(tables), key=lambda r: (r["partition"], r["offset"]))
-    h, n, exp = hashlib.md5(), 0, {}
-    for r in rs:
-        if r["value"] is not None:
-            piece = B.text(r["value"]).encode()
-            h.update(piece)
-            n += len(piece)
-            exp[(r["partition"], r["offset"])] = (n, h.hexdigest())
-    from pyspark.sql import functions as F
-    df = concat.value_concat_updates(logs_df(spark, tables), bucket_size=64)
-    got = {(r["partition"], r["offset"]): (r["n"], r["md5"]) for r in
-           df.select("partition", "offset", F.octet_length("value").alias("n"),
-                     F.md5(F.encode("value", "UTF-8")).alias("md5")).collect()}
-    assert got == exp
+def test_joined_pieces_give_each_whole_text(spark, tables):
+    df = logs_df(spark, tables)
+    for size, whole_topic, whole in ((100, False, concat.concat_by_key(df)), (5000, True, concat.value_concat(df))):
+        pieces = defaultdict(dict)
+        for r in concat.concat_pieces(df, size, whole_topic).collect():
+            assert r.piece not in pieces[r.key]
+            pieces[r.key][r.piece] = r.value
+        for own in pieces.values():
+            assert sorted(own) == list(range(len(own)))
+            assert all(len(own[k]) == size for k in range(len(own) - 1)) and (own[len(own) - 1] or len(own) == 1)
+        assert {k: "".join(own[i] for i in sorted(own)) for k, own in pieces.items()} == {
+            r.key: r.value for r in whole.collect()}
 
 
 def test_quarantine_rate_hourly(spark, tables):

@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewater.plans import concat, fatal, logs, topics, words
+from tidewater.plans import concat, fatal, incidents, logs, topics, words
 
 JOBS = {
     "fatal_window_counts": fatal.fatal_window_counts_job,
@@ -51,8 +51,11 @@ JOBS = {
     "top_fatal_messages": logs.top_fatal_messages_job,
     "fatal_bursts": logs.fatal_bursts_job,
     "fatal_count_anomalies": logs.fatal_count_anomalies_job,
+    "log_patterns": incidents.log_patterns_job,
+    "fatal_outages": incidents.fatal_outages_job,
     "value_concat": concat.value_concat_job,
     "concat_by_key": concat.concat_by_key_job,
+    "concat_pieces": concat.concat_pieces_job,
     "concat_by_key_window": concat.concat_by_key_window_job,
     "tokenize": words.tokenize_job,
     "word_count": words.word_count_job,

@@ -1,16 +1,14 @@
 """Ordered concatenation of log values: global, per key and per key and window.
 
 Concatenation is associative but not commutative, so the order is explicit:
-ascending (partition, offset).  :func:`tidewater.operators.ordered.concat_in_order`
-concatenates bounded offset ranges in parallel and then joins the pieces in
-order; only the final string of a group is whole, and that string is the
-result.  A running (per-record) form of the global concatenation grows with
-the square of the input and is provided for small inputs only.
+ascending (partition, offset).  :func:`concat_pieces` cuts each text into numbered
+pieces of equal length, so it has no limit.  The other forms return a whole text in one
+cell, which suits keys, windows and topics of less than a gigabyte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
@@ -42,31 +40,6 @@ def fatal_tap(records: DataFrame) -> DataFrame:
     return distinct_records(records.filter(fatal_flag("value")))
 
 
-def value_concat_updates(records: DataFrame, bucket_size: int = 1 << 12) -> DataFrame:
-    """After each non-null value, the whole concatenation so far.
-
-    The output is quadratic in the input by definition, so this suits small
-    inputs.  The work is still spread out: values are cut into (partition,
-    offset bucket) pieces; each piece's running text is a window within the
-    piece, and the text of all earlier pieces comes from a scan over the small
-    table of piece texts.
-    """
-    v = _values(records).withColumn("_bucket", offset_bucket("offset", bucket_size))
-    piece = ["partition", "_bucket"]
-    texts = v.groupBy(*piece).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "text"))),
-                                 lambda x: x["text"]), "").alias("_piece"))
-    earlier = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
-    prior = texts.select(*piece, F.array_join(F.collect_list("_piece").over(earlier), "")
-                         .alias("_prior"))
-    within = Window.partitionBy(*piece).orderBy("offset") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (v.join(prior, piece)
-            .select("partition", "offset", F.lit(OUTPUT_KEY).alias("key"),
-                    F.concat("_prior", F.array_join(F.collect_list("text").over(within), ""))
-                    .alias("value")))
-
-
 def concat_by_key(records: DataFrame) -> DataFrame:
     """Per key, its non-null values concatenated in (partition, offset) order."""
     v = _values(records.filter(F.col("key").isNotNull()), keep=("key",)) \
@@ -74,6 +47,38 @@ def concat_by_key(records: DataFrame) -> DataFrame:
     return ordered.concat_in_order(v, ["key"], "text", ORDER)
 
 
+def concat_pieces(records: DataFrame, size: int = 65_536, whole_topic: bool = False) -> DataFrame:
+    """Per key, the text of :func:`concat_by_key` in pieces of ``size`` code points, numbered from 0.
+
+    Only the last piece of a key may be shorter.  A key whose values are all
+    empty has one empty piece.  With ``whole_topic``, all values form one
+    text, as in :func:`value_concat`.  Every value's place in its key's text is
+    a running sum of lengths over offset ranges; the value is then cut at the
+    piece bounds, so no task holds more of a key than one range or one piece.
+    """
+    if whole_topic:
+        values = _values(records).withColumn("key", F.lit(OUTPUT_KEY))
+    else:
+        values = _values(records.filter(F.col("key").isNotNull()), keep=("key",)).withColumn("key", utf8_text("key"))
+    values = values.withColumns({"length": F.length("text").cast("long"),
+                                 "range": F.struct("partition", offset_bucket("offset", 1 << 12))})
+    placed = ordered.prefix_scan_sum(values, ["key"], "range", ["offset"], "length", "end")
+    placed = placed.withColumn("start", F.col("end") - F.col("length"))
+
+    def part(piece: Column) -> Column:
+        begin = F.greatest(piece * size - F.col("start"), F.lit(0))
+        stop = F.least((piece + 1) * size - F.col("start"), F.col("length"))
+        return F.struct(piece.alias("piece"), F.substring("text", (begin + 1).cast("int"), (stop - begin).cast("int"))
+                        .alias("text"))
+
+    touched = F.sequence(F.floor(F.col("start") / size), F.floor((F.col("end") - 1) / size))
+    nothing = F.array(F.struct(F.lit(0).cast("long").alias("piece"), F.lit("").alias("text")))
+    parts = F.when(F.col("length") > 0, F.transform(touched, part)).otherwise(nothing)
+    filled = F.when(F.length("part.text") > 0, F.struct("start", "part.text"))
+    return (placed.select("key", "start", F.explode(parts).alias("part")).groupBy("key", F.col("part.piece").alias("piece"))
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(filled)), lambda x: x["text"]), "").alias("value")))
+
+
 def concat_by_key_window(records: DataFrame, size_s: float = WINDOW_S,
                          grace_s: float = GRACE_S) -> DataFrame:
     """Per key and tumbling window, values concatenated in order; late ones dropped.
@@ -83,7 +88,7 @@ def concat_by_key_window(records: DataFrame, size_s: float = WINDOW_S,
     """
     raw = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull()) \
         .select("topic", "partition", "offset", "timestamp", "key", "value")
-    st = W.with_stream_time(raw, dedupe=True)
+    st = W.with_stream_time(raw, dedupe=True, bucket_size=1 << 16)
     v = st.withColumn("key", utf8_text("key")).withColumn("text", utf8_text("value")).drop("value")
     win = W.assign_windows(v, size_s).filter(W.counted("window_end", "stream_time", grace_s))
     return ordered.concat_in_order(win, ["key", "window_start", "window_end"], "text", ORDER)
@@ -102,5 +107,9 @@ def concat_by_key_job(spark, tables_dir):
     return concat_by_key(_logs(spark, tables_dir))
 
 
+def concat_pieces_job(spark, tables_dir, size: int = 65_536, whole_topic: bool = False):
+    return concat_pieces(_logs(spark, tables_dir), size, whole_topic)
+
+
 def concat_by_key_window_job(spark, tables_dir):
     return concat_by_key_window(_logs(spark, tables_dir))

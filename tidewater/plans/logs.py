@@ -218,10 +218,9 @@ def quarantine_rate_hourly(records: DataFrame) -> DataFrame:
     """
     c = distinct_records(classify(records).select(*ID, "timestamp", "reason"))
     win = W.assign_windows(c, 3600)
-    per_hour = win.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"))
-    rejected = (win.filter(F.col("reason").isNotNull())
-                .groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("rejected")))
-    return (rejected.join(per_hour, ["window_start"])
+    counted = win.groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    records_in_hour = F.sum("rejected").over(Window.partitionBy("window_start"))
+    return (counted.withColumn("records", records_in_hour).filter(F.col("reason").isNotNull())
             .select("window_start", "reason", "rejected", "records",
                     (F.col("rejected") / F.col("records")).alias("share")))
 
@@ -327,17 +326,15 @@ def bytes_sum_window(records: DataFrame, size_s: float = 180,
 
 
 def max_latency_by_key_window(records: DataFrame, size_s: float = 120,
-                              reducer: Callable[[Column, Column], Column] = F.greatest) -> DataFrame:
-    """Per key and tumbling window, ``latency_ms`` reduced by ``reducer`` (default: max)."""
+                              reducer: Callable[[str], Column] = F.max) -> DataFrame:
+    """Per key and tumbling window, ``latency_ms`` reduced by an aggregate function of the caller's (default: max)."""
     rows = distinct_records(parsed(records.filter(F.col("key").isNotNull()))
                             .select(*ID, "timestamp", utf8_text("key").alias("key"),
                                     P.number_member("pv", "latency_ms").alias("latency_ms"))) \
         .filter("latency_ms IS NOT NULL")
     win = W.assign_windows(rows, size_s)
-    red = ordered.ordered_reduce(win, ["key", "window_start", "window_end"], "latency_ms",
-                                 reducer, ["topic", "partition", "offset"], out="max_latency_ms")
-    n = win.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("records"))
-    return red.join(n, ["key", "window_start", "window_end"])
+    return win.groupBy("key", "window_start", "window_end").agg(
+        reducer("latency_ms").alias("max_latency_ms"), F.count(F.lit(1)).alias("records"))
 
 
 def approx_distinct_keys_hourly(records: DataFrame, rsd: float | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def counted_tokens(records: DataFrame, grace_s: float = GRACE_S, size_s: float =
     raw = records.filter(F.col("value").isNotNull()) \
         .select("topic", "partition", "offset", "timestamp", "value")
     yields_token = F.size(tokens(utf8_text("value"))) > 0
-    st = W.with_stream_time(raw, dedupe=True, keep=yields_token)
+    st = W.with_stream_time(raw, dedupe=True, keep=yields_token, bucket_size=1 << 16)
     toks = explode_tokens(st.withColumn("text", utf8_text("value")).drop("value"), text="text")
     return W.assign_windows(toks, size_s).filter(W.counted("window_end", "stream_time", grace_s))
 

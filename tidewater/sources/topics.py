@@ -87,12 +87,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     expressions, so filters on them stay above the aggregate.
     """
     return df.distinct()
-
-
-def with_offset_bucket(df: DataFrame, bucket_size: int, name: str = "bucket") -> DataFrame:
-    """Cut each partition's offsets into ranges of ``bucket_size``.
-
-    Ranges bound the work of any per-partition ordered step: a partition that
-    holds a third of the topic still splits into many independent buckets.
-    """
-    return df.withColumn(name, F.floor(F.col("offset") / F.lit(bucket_size)).cast("long"))
