@@ -9,8 +9,8 @@ transpose, computed in blocks of shingles:
    of at least t share one of the first ``n - ceil(t * n) + 1`` shingles of
    each, so only those entries of the matrix enter the product.
 3. A block holds a share of the shingles.  Rows that meet in a column are first
-   paired with the column's few smallest rows only.  In a group of near copies this
-   finds one component without forming its pairs.
+   paired with a few of them only, those that have the fewest rarer shingles.  In a group
+   of near copies these are the least changed, so one component is found without forming its pairs.
 4. Only columns that still span several components are multiplied out, across
    components.
 5. A pair's overlap is accumulated over its columns.  Pairs that cannot reach
@@ -159,7 +159,8 @@ def _shared_columns(block: pa.Table, threshold: Fraction) -> pa.Table:
     An entry has no b; a pair has no shingle.
     """
     entries = np.concatenate([np.frombuffer(x.as_buffer(), POSTING) for x in block.column("entries")])
-    entries = entries[np.lexsort((entries["row"], entries["shingle"]))]
+    # Rows with the fewest rarer shingles come first: they are closest to what the column's rows have in common.
+    entries = entries[np.lexsort((entries["row"], entries["at"], entries["shingle"]))]
     shingle, row = entries["shingle"], entries["row"]
     fresh = np.ones(len(entries), bool)  # the same row may come from several tasks
     fresh[1:] = (shingle[1:] != shingle[:-1]) | (row[1:] != row[:-1])
