@@ -25,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -312,13 +312,15 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     # Columns that still span components: multiply them out across components.
     columns = meetings.where("b is null").select(
         "shingle", F.col("a").alias("row"), F.col("size_a").alias("size"), F.col("at_a").alias("at"))
+    # What a set has before a shared shingle can only be shared as well if other rows have it in their columns.
+    columns = columns.withColumn("before", F.row_number().over(Window.partitionBy("row").orderBy("at")) - 1)
     grouped = (columns.join(first, columns["row"] == first["node"], "left")
                .withColumn("component", F.coalesce("component", "row")).drop("node"))
     open_columns = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                     .where("x < y").select("shingle"))
     spread = grouped.join(open_columns, "shingle")
     x, y = spread.alias("x"), spread.alias("y")
-    able = F.expr("least(x.at, y.at) + least(x.size - x.at, y.size - y.at)") * (
+    able = F.expr("least(x.before, y.before) + least(x.size - x.at, y.size - y.at)") * (
         limit.numerator + limit.denominator) >= (F.col("x.size") + F.col("y.size")) * limit.numerator
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
                      & (F.col("x.component") < F.col("y.component")) & able)
