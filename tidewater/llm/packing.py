@@ -9,6 +9,7 @@ by one task, without padding.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -55,18 +56,28 @@ def hilbert_keys(cells: np.ndarray) -> np.ndarray:
     return keys
 
 
+#: Bits that hold one dimension's count when all are summed as one number, and the most bytes summed so.
+COUNT_BITS = 21
+SUMMED_BYTES = 1 << 20
+#: For each byte pair, a one in the count of every dimension on whose positive side it lies.
+SIDES = sum((mixed(np.arange(1, 65537, dtype=np.uint64)).view(np.int64) >> axis & 1) << COUNT_BITS * axis
+            for axis in range(DIMENSIONS))
+
+
 def projected(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mean projection of each row's byte pairs, one column per dimension, each in [-1, 1]."""
-    signs = mixed(np.arange(1, 65537, dtype=np.uint64))
     pairs = lower_ascii(data).astype(np.uint16)
     pairs[:-1] |= pairs[1:] << 8
     filled = np.flatnonzero(offsets[:-1] < offsets[1:])
     means = np.zeros((len(offsets) - 1, DIMENSIONS))
-    for axis in range(DIMENSIONS):
-        if len(filled):
-            sign = ((signs >> np.uint64(axis)) & np.uint64(1)).astype(np.int8) * 2 - 1
-            means[filled, axis] = np.add.reduceat(sign[pairs], offsets[filled], dtype=np.int64)
-    return means / np.maximum(np.diff(offsets), 1)[:, None]
+    if len(filled):
+        cuts = np.union1d(offsets[filled], np.arange(0, len(data), SUMMED_BYTES))
+        counts = np.add.reduceat(SIDES[pairs], cuts)
+        rows, lengths = np.searchsorted(cuts, offsets[filled]), np.diff(offsets)[filled]
+        for axis in range(DIMENSIONS):
+            positive = np.add.reduceat(counts >> COUNT_BITS * axis & ((1 << COUNT_BITS) - 1), rows)
+            means[filled, axis] = (2 * positive - lengths) / lengths
+    return means
 
 
 @F.arrow_udf(LongType())
@@ -135,6 +146,12 @@ class WordTokenizer:
                 yield ids[cuts[row]:cuts[row + 1]]
 
 
+@functools.cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it has learned."""
+    return WordTokenizer(path)
+
+
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
                     ("offset", pa.int64()), ("ids", pa.list_(pa.int32()))])
@@ -193,7 +210,7 @@ class Packer:
 
 def _pack(tokenizer_file: str, end_id: int, sequence_tokens: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = shared_tokenizer(tokenizer_file)
         packer = Packer(sequence_tokens, TaskContext.get().partitionId() << 33, with_ids)
         for batch in batches:
             ids = batch.column(0).to_pylist()
