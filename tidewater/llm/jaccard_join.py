@@ -187,10 +187,10 @@ def _shared_columns(block: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _filter_bits(rows: DataFrame) -> np.ndarray:
-    """A bit for each of ``FILTER_BITS`` classes of rows, set if any given row is in it."""
-    slot = F.pmod("row", F.lit(FILTER_BITS)) + 1
-    parts = rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+def _filter_bits(docs: DataFrame) -> np.ndarray:
+    """A bit for each of ``FILTER_BITS`` classes of doc_id, set if any given one is in it; null counts as 0."""
+    slot = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(FILTER_BITS)) + 1
+    parts = docs.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for bucket, part in parts:
@@ -200,17 +200,18 @@ def _filter_bits(rows: DataFrame) -> np.ndarray:
 
 
 def _whole_sets(size: int, wanted):
-    """Map texts to (row, all shingles) for the rows that the filter lets through."""
+    """Map (doc_id, text) to (row, all shingles) for the documents that the filter lets through."""
     schema = pa.schema([("row", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, seen = Powers(), set()
         for batch in batches:
             rows, sets = [], []
-            for _, hashes in shingle_sets(batch.column(0), size, powers):
+            slot = batch.column(0).fill_null(0).to_numpy() % FILTER_BITS
+            texts = batch.column(1).filter(pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            for _, hashes in shingle_sets(texts, size, powers):
                 row = signature(hashes)
-                slot = row % FILTER_BITS
-                if len(hashes) and row not in seen and wanted.value[slot >> 3] >> (slot & 7) & 1:
+                if len(hashes) and row not in seen:
                     if len(seen) < 1_000_000:
                         seen.add(row)
                     rows.append(row)
@@ -255,14 +256,21 @@ def promising(met: DataFrame, threshold: Fraction) -> DataFrame:
     return counted.where(most * (t + whole) >= (F.col("size_a") + F.col("size_b")) * t).select("a", "b")
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, threshold: Fraction, path: str) -> DataFrame:
-    """The pairs of rows whose whole sets are similar enough; intermediate tables go under ``path``."""
+def linked_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, shingle_words: int, threshold: Fraction,
+                 path: str) -> DataFrame:
+    """The pairs of rows whose whole sets are similar enough; intermediate tables go under ``path``.
+
+    ``members`` has the row of each document.  Whole sets are made again from one document of each
+    row that is in a pair, so most texts are not cut into shingles a second time.
+    """
     spark = docs.sparkSession
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     if pairs.isEmpty():
         return pairs
-    wanted = spark.sparkContext.broadcast(_filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("row"))))
+    holders = members.groupBy("row").agg(F.min("doc_id").alias("doc_id"))
+    wanted = spark.sparkContext.broadcast(_filter_bits(
+        holders.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")))
     docs.mapInArrow(_whole_sets(shingle_words, wanted), "row long, shingles binary").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets").dropDuplicates(["row"])
     with_sets = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -288,9 +296,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     spark = docs.sparkSession
     limit = Fraction(threshold).limit_denominator(1000)
     path = scratch_path(spark, "jaccard-join")
-    texts = docs.select(F.col(text_col).alias("text"))
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-     .mapInArrow(_profile(shingle_words), "doc_id long, row long, n long, shingle long, times long")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    (texts.mapInArrow(_profile(shingle_words), "doc_id long, row long, n long, shingle long, times long")
      .write.parquet(f"{path}/profile"))
     profile = spark.read.parquet(f"{path}/profile")
     members = profile.where("shingle is null").select("doc_id", "row", "n")
@@ -299,13 +306,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     entries = (members.agg(F.sum("n")).first()[0] or 0) * (1 - threshold)
     blocks = max(64, int(entries / block_entries))
 
-    (texts.mapInArrow(_postings(shingle_words, limit, blocks, frequent), "block int, entries binary")
+    (texts.select("text").mapInArrow(_postings(shingle_words, limit, blocks, frequent), "block int, entries binary")
      .groupBy("block").applyInArrow(
          lambda block: _shared_columns(block, limit), "shingle long, a long, size_a int, at_a int, b long, size_b int, at_b int")
      .write.parquet(f"{path}/meetings"))
     meetings = spark.read.parquet(f"{path}/meetings")
     starred = meetings.where("b is not null").drop("shingle")
-    (linked_pairs(texts, promising(starred, limit), shingle_words, limit, f"{path}/starred")
+    (linked_pairs(texts, members, promising(starred, limit), shingle_words, limit, f"{path}/starred")
      .write.parquet(f"{path}/links/step=1"))
     first = connected_components(spark.read.parquet(f"{path}/links/step=1").select("a", "b"))
 
@@ -327,7 +334,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
               .select(F.col("x.row").alias("a"), F.col("y.row").alias("b"),
                       F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"),
                       F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b")))
-    (linked_pairs(texts, promising(across, limit), shingle_words, limit, f"{path}/across")
+    (linked_pairs(texts, members, promising(across, limit), shingle_words, limit, f"{path}/across")
      .write.parquet(f"{path}/links/step=2"))
 
     links = spark.read.parquet(f"{path}/links").select("a", "b")
