@@ -98,9 +98,9 @@ def train_scorer(texts: DataFrame, steps: int = 300) -> np.ndarray:
     x, good = x[order], good[order]
     weight, constant = np.zeros(HASHED), 0.0
     balance = np.where(good > 0.5, 0.5 / max((good > 0.5).mean(), 1e-3), 0.5 / max((good <= 0.5).mean(), 1e-3))
-    for _ in range(steps):
-        wrong = (1 / (1 + np.exp(-np.clip(x @ weight + constant, -30, 30))) - good) * balance
-        weight -= 0.05 * (x.T @ wrong / len(x) + 1e-3 * weight)
+    for _ in range(steps):  # products in x's own precision, or every one would copy x
+        wrong = (1 / (1 + np.exp(-np.clip(x @ weight.astype(x.dtype) + constant, -30, 30))) - good) * balance
+        weight -= 0.05 * (wrong.astype(x.dtype) @ x / len(x) + 1e-3 * weight)
         constant -= 0.05 * wrong.mean()
     weight /= spread
     return np.append(weight, constant - centre @ weight)
