@@ -122,6 +122,14 @@ def test_a_word_that_only_stands_beside_one_address_is_disclosed(spark):
     assert spans[1] == "term:9:16,email:17:24" and spans[0] == "term:9:14,email:15:22" and spans[9] == ""
 
 
+def test_a_name_some_words_away_from_its_address_is_disclosed(spark):
+    # Made-up names and addresses.
+    texts = [f"contact Zanthor {x} at a@b.cd" for x in ("today", "soon", "now", "later")] + ["contact us at c@d.ef"] * 36
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == "term:8:15,email:25:31" and spans[9] == "email:14:20"
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, jaccard_join.similar_documents, mixing.mix_sources, language.identify_held_out,
     personal_data.find_personal_data, secrets.find_secrets, quality.classify_quality,

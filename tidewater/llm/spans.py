@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """The leftmost non-overlapping matches as an array of (start, end, value).
 
     Places count code points from 0; the end is exclusive.  The text between
