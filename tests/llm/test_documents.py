@@ -130,6 +130,15 @@ def test_a_name_some_words_away_from_its_address_is_disclosed(spark):
     assert spans[0] == "term:8:15,email:25:31" and spans[9] == "email:14:20"
 
 
+def test_a_disclosing_name_is_marked_wherever_it_occurs(spark):
+    # Made-up names and addresses.
+    texts = [f"Zanthor a@b.cd {x} and ZANTHOR" for x in ("one", "two", "six")] * 8 + ["ask zanthor, not zanthors"]
+    docs = spark.createDataFrame(list(enumerate(texts + ["one, two and six"] * 400)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == "term:0:7,email:8:14,term:23:30" and spans[24] == "term:4:11" and spans[25] == ""
+    assert {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}[24] == "ask [TERM], not zanthors"
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, jaccard_join.similar_documents, mixing.mix_sources, language.identify_held_out,
     personal_data.find_personal_data, secrets.find_secrets, quality.classify_quality,

@@ -5,7 +5,7 @@ their form.  They are the protected entities.  A word in the same documents may
 give one away as well, such as a name that only ever occurs with one address.
 How much a term reveals is measured over the whole corpus: the mutual information
 of term and entity as a share of the entity's own information content.  A term
-above the disclosure threshold is generalised together with the entity.
+above the disclosure threshold is generalised wherever it occurs.
 """
 
 from __future__ import annotations
@@ -118,8 +118,8 @@ def revealing_terms(base: DataFrame, disclosure: float, support: int) -> DataFra
 
 
 def _occurrences(texts: DataFrame, base: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, terms): the spans of the terms in texts with an entity."""
-    forms = (base.where(F.size("found") > 0).select("doc_id", F.explode("words").alias("form")).withColumn("term", F.lower("form"))
+    """(doc_id, terms): the spans of every occurrence of the terms, in whichever text."""
+    forms = (base.select("doc_id", F.explode("words").alias("form")).withColumn("term", F.lower("form"))
              .join(terms, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("form").alias("forms")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("forms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(
@@ -137,7 +137,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int =
     many documents in which it stands next to the entity, and must disclose the
     share ``disclosure`` of its information.  Copies of one text count once for
     words further away, or all its rare words would seem to disclose the entity.
-    Such a term is marked in the texts that have an entity.
+    Every occurrence of such a term is marked, also in texts without the entity.
     A null text is empty.  Ids are unique; of repeated rows each is returned.
     Returns doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the
     entities' spans), spans (all, as ``kind:start:end`` by start) and found (the
