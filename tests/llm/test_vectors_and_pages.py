@@ -33,3 +33,8 @@ def test_page_text(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_text.extract_text(table).collect()}
     assert found == {1: "own words", 2: "x & y tail", 3: f"T {shared} a bc", 4: shared, 5: "", 6: ""}
+
+
+def test_names_of_the_whole_page_drop_no_text():
+    source = "<body class='has-sidebar menu'><article class='post comment-open'>text</article><div class='menu'>x</div>"
+    assert html_text.page_blocks(source) == (["text"], [], ["x"])
