@@ -38,3 +38,15 @@ def test_page_text(spark):
 def test_names_of_the_whole_page_drop_no_text():
     source = "<body class='has-sidebar menu'><article class='post comment-open'>text</article><div class='menu'>x</div>"
     assert html_text.page_blocks(source) == (["text"], [], ["x"])
+
+
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_copies_and_quotations_are_no_boilerplate(spark):
+    story, quotation = (" ".join(f"{x}{i}" for i in range(12)) for x in "sq")
+    pages = [(f"http://h/s?utm_source={i}", f"<p>{story}</p>") for i in range(4)]
+    pages += [(f"http://h/{i}", f"<p>page {i} says {quotation}</p>") for i in range(2)]
+    assert texts_of(spark, pages) == [story] * 4 + [f"page {i} says {quotation}" for i in range(2)]
