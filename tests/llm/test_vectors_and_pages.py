@@ -50,3 +50,10 @@ def test_copies_and_quotations_are_no_boilerplate(spark):
     pages = [(f"http://h/s?utm_source={i}", f"<p>{story}</p>") for i in range(4)]
     pages += [(f"http://h/{i}", f"<p>page {i} says {quotation}</p>") for i in range(2)]
     assert texts_of(spark, pages) == [story] * 4 + [f"page {i} says {quotation}" for i in range(2)]
+
+
+def test_a_notice_inside_articles_is_removed(spark):
+    notice, story = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("n", 9), ("s", 30)))
+    pages = [(f"http://h/{i}", f"<article><p>{story.replace('s', 'abcd'[i])}</p><p>{notice}</p></article>") for i in range(4)]
+    pages += [(f"http://other/{i}", f"<article>{story} {i}</article>") for i in range(4)]
+    assert texts_of(spark, pages) == [story.replace("s", x) for x in "abcd"] + [f"{story} {i}" for i in range(4)]
