@@ -139,6 +139,14 @@ def test_a_disclosing_name_is_marked_wherever_it_occurs(spark):
     assert {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}[24] == "ask [TERM], not zanthors"
 
 
+def test_short_passwords_with_any_characters_are_found(spark):
+    # Made-up credentials.
+    texts = ['password = "Tr0ub4dor&3" is old', "pwd: x7#Kq!.", "the author: Smith", "extraordinarilylongword"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, texts[r.doc_id][r.start:r.end]) for r in secrets.find_secrets(docs).collect()}
+    assert found == {(0, "Tr0ub4dor&3"), (1, "x7#Kq!")}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, jaccard_join.similar_documents, mixing.mix_sources, language.identify_held_out,
     personal_data.find_personal_data, secrets.find_secrets, quality.classify_quality,

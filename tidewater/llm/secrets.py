@@ -1,7 +1,8 @@
 """Finding credentials in texts with few false alarms.
 
-Any long run of characters that a key or token could consist of is a candidate;
-most are long words or numbers.  A random forest tells them apart by length,
+Any long run of characters that a key or token could consist of is a candidate,
+and so is any value assigned to a credential's name, such as a short password;
+most are plain words or numbers.  A random forest tells them apart by length,
 changes between letters and digits, how much of the candidate is dictionary
 words, whether it stands in a path or address, and the words before it.  It is
 trained on labelled findings.
@@ -21,6 +22,10 @@ from tidewater.session import scratch_path
 CANDIDATE = r"[A-Za-z0-9_+/=.-]{16,}"
 #: Words that name a credential when they stand before one.
 NAMED = r"(?i)(token|secret|passwd|password|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|bearer|auth)"
+#: A value assigned to such a name, at the end of the match; in quotes it may have spaces.
+ASSIGNMENT = NAMED + (r"""(?!or)[A-Za-z0-9_-]*+["']?\s*+[:=]\s*+"""
+                      r"""(?:"[^"\r\n]{4,200}(?=")|'[^'\r\n]{4,200}(?=')|[^\s"']\S{2,198}[^\s"'.,;)])""")
+BEFORE_VALUE = r"""^[^:=]*[:=]\s*["']?"""
 #: Openings of well-known key formats.
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}$|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-|sk_live_|AIza[0-9A-Za-z_-]{35}$|eyJ[A-Za-z0-9_-]+\.)"
 FEATURES = ["length", "changes", "digits", "capitals", "known_words", "in_path", "named", "assigned"]
@@ -35,7 +40,13 @@ def find_candidates(docs: DataFrame, path: str, common: int = 5, text_col: str =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    with_context = F.transform(located(F.col("text"), CANDIDATE), lambda s: F.struct(
+    assigned = F.transform(located(F.col("text"), ASSIGNMENT), lambda s: F.struct(
+        (s["start"] + F.length(F.regexp_extract(s["value"], BEFORE_VALUE, 0))).alias("start"), s["end"].alias("end"),
+        F.regexp_replace(s["value"], BEFORE_VALUE, "").alias("value")))
+    runs = F.filter(located(F.col("text"), CANDIDATE), lambda s: ~F.exists(
+        "assigned", lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"])))
+    texts = texts.withColumn("assigned", assigned)
+    with_context = F.transform(F.concat("assigned", runs), lambda s: F.struct(
         s["start"], s["end"], s["value"],
         F.substring(F.col("text"), F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40))).alias("before")))
     found = texts.select("doc_id", F.explode(with_context).alias("s")).select("doc_id", "s.*")
@@ -70,11 +81,12 @@ def labelled_by_form(candidates: DataFrame) -> DataFrame:
     """Findings whose form leaves no doubt: (features, label).
 
     Known key formats, and mixed values assigned to a credential's name, are
-    secrets.  Plain words and plain numbers that nothing assigns are not.
+    secrets.  Plain words and plain numbers that nothing assigns are not, nor
+    are assigned values that only consist of dictionary words.
     """
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     secret = F.col("value").rlike(KNOWN_FORMAT) | (mixed & (F.col("named") == 1) & (F.col("assigned") == 1))
-    harmless = ~mixed & (F.col("assigned") == 0)
+    harmless = ~mixed & ((F.col("assigned") == 0) | (F.col("known_words") == 1))
     return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
