@@ -39,7 +39,7 @@ def plain_nodes(rows, branches):
 def test_nodes_and_ends(spark, monkeypatch, hot_share):
     monkeypatch.setattr(hot_keys, "HOT_SHARE", hot_share)
     rng = random.Random(3)
-    rows = [(c, t if rng.random() < 0.9 else None, rng.choice(["user", None]), rng.choice(["hé", "no", "", None]))
+    rows = [(c, t if t or rng.random() < 0.5 else None, rng.choice(["user", None]), rng.choice(["hé", "no", "", None]))
             for c in range(40) for t in range(rng.randint(1, 6))]
     rows += [(None, 1, "user", "lost"), (900, 1, "user", "hé"), (900, 1, "user", "hé")]
     branches = {c: (rng.randrange(45), rng.randrange(5)) for c in range(0, 50, 2)}
