@@ -112,7 +112,8 @@ def test_count_anomalies(spark, tables):
     seen = {}
     exp = {}
     for s in sorted(grid):
-        prev = seen.setdefault(slot[s], [])
+        # The two windows before this one share records with it.
+        prev = [c for t, c in seen.setdefault(slot[s], []) if t <= s - 180 * S]
         if prev:
             mean = sum(prev) / len(prev)
             sd = math.sqrt(sum((x - mean) ** 2 for x in prev) / len(prev))
@@ -120,7 +121,7 @@ def test_count_anomalies(spark, tables):
             mean = sd = None
         flag = bool(len(prev) >= 60 and sd and abs(grid[s] - mean) >= 3 * sd)
         exp[s] = (grid[s], mean, sd, len(prev), flag)
-        prev.append(grid[s])
+        seen[slot[s]].append((s, grid[s]))
     got = {r["window_start"]: r for r in to_py(L.fatal_count_anomalies(logs(spark, tables)))}
     assert set(got) == set(exp)
     for s, r in got.items():

@@ -39,7 +39,7 @@ def run_one_record_per_batch(spark, job, rows):
 
 def test_fatal_windows_exact_across_batches(spark):
     work = tempfile.mkdtemp()
-    job = jobs.FatalWindows(f"{work}/out", f"{work}/state")
+    job = jobs.FatalWindows(f"{work}/out", f"{work}/state", expected_partitions=1)
     run_one_record_per_batch(spark, job, LATE)
     before = {rel(r.window_start): r["count"] for r in job.result(spark).collect()}
     # Windows are emitted only once every partition has passed them, never revised.
@@ -59,7 +59,7 @@ def test_word_counts_stream_updates(spark):
 
 def test_tumbling_state_drops_windows_past_retention(spark):
     work = tempfile.mkdtemp()
-    job = jobs.TumblingWordCounts(f"{work}/out", f"{work}/state")
+    job = jobs.TumblingWordCounts(f"{work}/out", f"{work}/state", expected_partitions=1)
     two_days = 2 * 86_400
     run_one_record_per_batch(spark, job, [(0, 0, "a"), (1, two_days, "b"), (2, two_days + 1, "b")])
     got = {(r.word, rel(r.window_start)): r["count"] for r in job.result(spark).collect()}
@@ -73,13 +73,30 @@ def test_tumbling_state_drops_windows_past_retention(spark):
     assert state == {("b", start(two_days))}
 
 
+def fatal_batch(spark, partition, *seconds):
+    return spark.createDataFrame([(None, b'{"log_event": "FATAL"}', "t", partition, s, T0 + dt.timedelta(seconds=s), 0)
+                                  for s in seconds], RECORD_SCHEMA)
+
+
+@pytest.mark.parametrize("make_job", [jobs.FatalWindows, jobs.level_windows_stream,
+                                      lambda out, state: jobs.FatalWindows(out, state, threshold=2)])
+def test_windows_are_sent_once_where_the_partitions_are_unknown(spark, make_job):
+    work = tempfile.mkdtemp()
+    job = make_job(f"{work}/out", f"{work}/state")
+    job.process(fatal_batch(spark, 0, 10, 900), 0)
+    job.process(fatal_batch(spark, 1, 10, 900), 1)
+    assert job.result(spark).count() == 0
+    job.finish(spark)
+    found = [(rel(r.window_start), r["count"]) for r in job.result(spark).collect()]
+    assert sorted(found) == [(-120, 2), (-60, 2), (0, 2)]
+
+
 def test_windows_wait_for_a_partition_that_starts_late(spark):
     work = tempfile.mkdtemp()
     job = jobs.FatalWindows(f"{work}/out", f"{work}/state", expected_partitions=2)
 
     def batch(partition, *seconds):
-        return spark.createDataFrame([(None, b'{"log_event": "FATAL"}', "t", partition, s, T0 + dt.timedelta(seconds=s), 0)
-                                      for s in seconds], RECORD_SCHEMA)
+        return fatal_batch(spark, partition, *seconds)
 
     job.process(batch(0, 10, 900), 0)
     assert job.result(spark).count() == 0

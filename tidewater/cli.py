@@ -3,6 +3,12 @@
     python -m tidewater list
     python -m tidewater run fatal_window_counts --tables /data/topics --out /data/out/fatal
     python -m tidewater run word_count --tables /data/topics --show 20
+    python -m tidewater stream --topic /data/svc.logs --partitions 64 --out /data/fatal --checkpoint /state/fatal
+
+``stream`` sends each closed FATAL window of a growing topic folder to the output
+folder, as a key and value record, until it is stopped; it goes on from its
+checkpoint.  With ``--once`` it stops after what is there, and with ``--ended``
+it also closes the windows that wait for more.
 
 Under spark-submit the session comes from the cluster; locally ``--master``
 picks one (default ``local[*]``).
@@ -88,6 +94,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet (overwrite)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    stream = sub.add_parser("stream", help="send closed FATAL windows continuously")
+    for name, text in (("--topic", "folder of the topic's Parquet files"), ("--out", "folder for output records"),
+                       ("--checkpoint", "folder for progress and state")):
+        stream.add_argument(name, required=True, help=text)
+    stream.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
+    stream.add_argument("--rejects", help="folder for unusable payloads and the reason")
+    stream.add_argument("--every", default="10 seconds", help="time between batches")
+    stream.add_argument("--once", action="store_true", help="stop after what is there now")
+    stream.add_argument("--ended", action="store_true", help="no more records will come; implies --once")
+    stream.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     a = ap.parse_args(argv)
     if a.cmd == "list":
         for name in sorted(JOBS):
@@ -96,6 +112,13 @@ def main(argv: list[str] | None = None) -> int:
     from tidewater.session import build_session
     spark = build_session(a.master or "local[*]") if a.master or not _under_submit() \
         else build_session(None)
+    if a.cmd == "stream":
+        from tidewater.streaming.window_service import start_fatal_output
+        queries = start_fatal_output(spark, a.topic, a.out, a.checkpoint, a.partitions, a.rejects, a.ended,
+                                     None if a.once or a.ended else a.every)
+        for query in queries:
+            query.awaitTermination()
+        return 0
     df = JOBS[a.job](spark, a.tables)
     if a.out:
         df.write.mode("overwrite").parquet(a.out)

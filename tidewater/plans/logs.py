@@ -114,10 +114,18 @@ def classify(records: DataFrame) -> DataFrame:
         reason, F.when(F.schema_of_variant(lv) != "STRING", F.lit(P.REASON_BAD_TYPE))))
 
 
+def rejected_payloads(records: DataFrame) -> DataFrame:
+    """Rows whose payload cannot be evaluated, with the first reason that applies; also on streams."""
+    return _rejected(classify(records).select(*ID, "reason", "value_text"))
+
+
+def _rejected(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull() & (F.col("reason") != P.REASON_BAD_TYPE))
+
+
 def payload_rejects(records: DataFrame) -> DataFrame:
     """Records whose payload cannot be evaluated, with the first reason that applies."""
-    c = distinct_records(classify(records).select(*ID, "reason", "value_text"))
-    return c.filter(F.col("reason").isNotNull() & (F.col("reason") != P.REASON_BAD_TYPE))
+    return _rejected(distinct_records(classify(records).select(*ID, "reason", "value_text")))
 
 
 def filter_metrics(records: DataFrame) -> DataFrame:

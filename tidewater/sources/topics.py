@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.files import SchemaMismatch, footer_problems
+
+#: File systems whose footers tasks can read on their own; elsewhere only the schema that Spark infers is checked.
+FOOTER_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -24,10 +29,6 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-class SchemaMismatch(ValueError):
-    """The files at a path do not hold the record schema."""
-
-
 def check_record_schema(schema: T.StructType, where: str = "") -> None:
     """Raise ``SchemaMismatch`` unless every record column is present with its type."""
     have = {f.name: f.dataType for f in schema.fields}
@@ -45,12 +46,18 @@ def check_record_schema(schema: T.StructType, where: str = "") -> None:
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic dump (Parquet) and check it against the record schema.
 
-    The schema is taken from the files' footers and compared before any data
-    is read, so a wrong file fails the job at planning time instead of
-    silently reading nulls.
+    The schema is compared with every file's footer before any data is read,
+    so a wrong file fails the job instead of silently giving nulls.  Spark
+    itself looks into one file only; the footers of a folder are read by tasks.
     """
     df = spark.read.parquet(path)
     check_record_schema(df.schema, path)
+    files = df.inputFiles()
+    if len(files) > 1 and files[0].split(":", 1)[0] in FOOTER_SCHEMES:
+        rows = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 1000))
+        wrong = rows.mapInArrow(footer_problems, "problem string").take(1)
+        if wrong:
+            raise SchemaMismatch(wrong[0].problem)
     return df.select(*RECORD_COLUMNS)
 
 

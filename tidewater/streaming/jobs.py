@@ -98,6 +98,13 @@ def _with_prior_stream_time(rows: DataFrame, parts: DataFrame) -> DataFrame:
               .withColumn("stream_time", F.greatest("stream_time", "_st0")).drop("_st0"))
 
 
+def _passed_by_all(parts: DataFrame, expected: int | None):
+    """The time that all expected partitions have reached; null while one may still start before it."""
+    if expected is None:
+        return F.lit(None).cast("timestamp")
+    return parts.select(F.when(F.count(F.lit(1)) >= expected, F.min("stream_time"))).scalar()
+
+
 class AppendRecords:
     """Append selected records once each: FATAL forwarding and topic merging."""
 
@@ -132,7 +139,7 @@ class FatalWindows:
     count other records per group (see :func:`level_windows_stream`).
 
     A FATAL record counts in a window unless ``end + grace <= stream time``
-    of its partition.  A window is final once every partition's stream time
+    of its partition.  A window is final once the stream time of every partition
     has passed ``end + grace``: then no record can still count in it, so it
     is emitted and its state dropped.  At the end of the input,
     :meth:`finish` emits the windows that are closed by the greatest FATAL
@@ -144,10 +151,12 @@ class FatalWindows:
                  events=None, group_cols: tuple[str, ...] = (), expected_partitions: int | None = None):
         """``events(batch)`` picks the counted records as (topic, partition,
         offset, timestamp, *group_cols); the default picks FATAL records.
-        Group columns are text (for example the log level).  With
-        ``expected_partitions``, windows wait until that many topic partitions
-        have delivered counted records, so one that starts late still counts."""
-        self.expected_partitions = expected_partitions or 0
+        Group columns are text (for example the log level).
+        ``expected_partitions`` is the number of partitions of the topics:
+        windows wait until that many have delivered counted records, so one
+        that starts late still counts.  Where it is unknown they wait for
+        :meth:`finish`."""
+        self.expected_partitions = expected_partitions
         self.out_dir, self.grace_s, self.threshold = out_dir, grace_s, threshold
         self.rejects_dir = rejects_dir
         self.events = events or (lambda b: b.filter(fatal.fatal_flag("value")).select(
@@ -178,8 +187,7 @@ class FatalWindows:
         key = [*self.group_cols, "window_start", "window_end"]
         inc = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
         new_parts = _advance(parts, ev).persist()
-        low = new_parts.select(F.when(
-            F.count(F.lit(1)) >= self.expected_partitions, F.min("stream_time"))).scalar()
+        low = _passed_by_all(new_parts, self.expected_partitions)
         merged = (opened.unionByName(inc).groupBy(*key)
                   .agg(F.sum("count").cast("long").alias("count"))
                   .withColumn("_done", F.coalesce(W.closed("window_end", low, self.grace_s), F.lit(False)))).persist()
@@ -219,7 +227,8 @@ class FatalWindows:
         return read_output(spark, self.out_dir, self._open_schema).drop("batch_id")
 
 
-def level_windows_stream(out_dir: str, state_dir: str, grace_s: float = 0.0) -> FatalWindows:
+def level_windows_stream(out_dir: str, state_dir: str, grace_s: float = 0.0,
+                         expected_partitions: int | None = None) -> FatalWindows:
     """Closed 3-minute/1-minute windows per log level, each emitted once.
 
     Records with a string ``log_event`` count and advance stream time; the
@@ -231,7 +240,7 @@ def level_windows_stream(out_dir: str, state_dir: str, grace_s: float = 0.0) ->
                         logs.level_of().alias("log_event"))
                 .filter(F.col("log_event").isNotNull()))
     return FatalWindows(out_dir, state_dir, grace_s=grace_s, events=leveled,
-                        group_cols=("log_event",))
+                        group_cols=("log_event",), expected_partitions=expected_partitions)
 
 
 class WordCounts:
@@ -268,8 +277,10 @@ class WordCounts:
 class TumblingWordCounts:
     """65-second word counts, updated every batch, late tokens kept for a day less the size.
 
-    A (word, window) leaves the state once every partition's stream time
+    A (word, window) leaves the state once the stream time of every partition
     has passed its end plus the grace: no token can count in it any more.
+    Without ``expected_partitions``, the number of partitions of the topic, one
+    may always still start, and all windows stay.
     """
 
     _COUNTS = T.StructType([T.StructField("word", T.StringType()),
@@ -278,7 +289,8 @@ class TumblingWordCounts:
                             T.StructField("count", T.LongType())])
 
     def __init__(self, out_dir: str, state_dir: str, size_s: float = words.SIZE_S,
-                 grace_s: float = words.GRACE_S):
+                 grace_s: float = words.GRACE_S, expected_partitions: int | None = None):
+        self.expected_partitions = expected_partitions
         self.out_dir, self.size_s, self.grace_s = out_dir, size_s, grace_s
         self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
         self.counts = VersionedTable(f"{state_dir}/counts", self._COUNTS)
@@ -302,9 +314,9 @@ class TumblingWordCounts:
                    .select(*key, (F.coalesce("count", F.lit(0)) + F.col("_inc")).alias("count")))
         write_batch_output(updated, self.out_dir, batch_id)
         new_parts = _advance(parts, yielding)
-        low = new_parts.select(F.min("stream_time")).scalar()
+        low = _passed_by_all(new_parts, self.expected_partitions)
         state = counts.join(inc.select(*key), key, "left_anti").unionByName(updated)
-        self.counts.write(state.filter(~W.closed("window_end", low, self.grace_s)), batch_id)
+        self.counts.write(state.filter(~F.coalesce(W.closed("window_end", low, self.grace_s), F.lit(False))), batch_id)
         self.parts.write(new_parts, batch_id)
         toks.unpersist()
 
