@@ -1,12 +1,15 @@
 """Topic-health and consumer-position jobs against plain-Python statements."""
 
+import datetime as dt
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import brute as B
+import pytest
 from support import to_py
 from tidewater.plans import topics
-from tidewater.sources.offsets import read_offsets
+from tidewater.sources.offsets import OFFSETS_SCHEMA, read_offsets
 from tidewater.sources.topics import read_topic
 
 NAMES = ("log_records", "mirror_records", "text_lines")
@@ -137,3 +140,29 @@ def test_consumer_time_lag(spark, tables):
     got = {(r["group_id"], r["topic"], r["partition"]): r["time_lag_ms"]
            for r in to_py(topics.consumer_time_lag(commits_df(spark, tables), *dfs(spark, tables)))}
     assert got == exp
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 50])
+def test_delivery_audit(spark, tables, chunk):
+    offsets = defaultdict(list)
+    for r in B.distinct(raws(tables)):
+        offsets[r["topic"], r["partition"]].append(r["offset"])
+    logged = B.load(os.path.join(tables, "consumer_offsets.parquet"))
+    # Positions made up for the test, back and forth after the last commits.
+    later = max(c["commit_time"] for c in logged)
+    rng = random.Random(1)
+    for c in list(logged):
+        read = offsets[c["topic"], c["partition"]]
+        logged += [c | {"commit_time": later + dt.timedelta(seconds=k), "committed_offset": rng.choice(read) + rng.randrange(2)}
+                   for k in range(1, 4)]
+    commits = B.by_key(logged, ["group_id", "topic", "partition"])
+    expected = {}
+    for k, group in commits.items():
+        times, position = Counter(), -1
+        for _, offset in sorted({(c["commit_time"], c["committed_offset"]) for c in group}):
+            times.update(o for o in offsets[k[1:]] if position <= o < offset)
+            position = offset
+        expected[k] = (len(times), sum(times.values()), sum(n > 1 for n in times.values()), max(times.values(), default=0))
+    found = topics.delivery_audit(spark.createDataFrame(logged, OFFSETS_SCHEMA), *dfs(spark, tables), chunk=chunk).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == expected and len(found) == len(expected)
+    assert any(v[2] for v in expected.values())

@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewater.plans import concat, fatal, incidents, logs, topics, words
+from tidewater.plans import concat, fatal, incidents, logs, services, topics, words
 
 JOBS = {
     "fatal_window_counts": fatal.fatal_window_counts_job,
@@ -59,6 +59,11 @@ JOBS = {
     "fatal_count_anomalies": logs.fatal_count_anomalies_job,
     "log_patterns": incidents.log_patterns_job,
     "fatal_outages": incidents.fatal_outages_job,
+    "fatal_incidents": incidents.fatal_incidents_job,
+    "failure_precursors": incidents.failure_precursors_job,
+    "instance_availability": services.instance_availability_job,
+    "stack_trace_hotspots": services.stack_trace_hotspots_job,
+    "service_daily_rollup": services.service_daily_rollup_job,
     "value_concat": concat.value_concat_job,
     "concat_by_key": concat.concat_by_key_job,
     "concat_pieces": concat.concat_pieces_job,
@@ -79,6 +84,7 @@ JOBS = {
     "key_partition_spread": topics.key_partition_spread_job,
     "consumer_lag": topics.consumer_lag_job,
     "consumer_time_lag": topics.consumer_time_lag_job,
+    "delivery_audit": topics.delivery_audit_job,
     "commit_rewinds": topics.commit_rewinds_job,
     "resume_from_commits": topics.resume_from_commits_job,
 }

@@ -57,6 +57,33 @@ def assign_windows(df: DataFrame, size_s: float, advance_s: float | None = None,
                .drop("_t", "_s0", "_ws", "_we"))
 
 
+def count_in_windows(timed: DataFrame, size_s: float, advance_s: float, grace_s: float,
+                     group_cols: tuple[str, ...] = (), carry: str = "_horizon") -> DataFrame:
+    """Records per (group, window) that were on time; ``carry`` is a column equal in all rows.
+
+    ``timed`` has timestamp and stream_time.  The time axis is cut into panes at
+    every window start and end.  A late record misses the earliest of its
+    windows only, so records are counted by pane and the first window that
+    still takes them, and those few counts are then added up for each window.
+    """
+    size, adv, grace = seconds(size_s), seconds(advance_s), seconds(grace_s)
+    t = event_micros("timestamp")
+    last = t - F.pmod(t, F.lit(adv))
+    # The earliest window of the record's time, and the earliest that its stream time has not closed.
+    first = last - F.lit((size - 1) // adv * adv)
+    first = first + F.when(first + size <= t, F.lit(adv)).otherwise(F.lit(0))
+    behind = event_micros("stream_time") - F.lit(size + grace)
+    still_open = behind - F.pmod(behind, F.lit(adv)) + F.lit(adv)
+    panes = (timed.select(*group_cols, carry, last.alias("_last"), F.greatest(first, still_open, F.lit(0)).alias("_first"))
+             .filter("_first <= _last").groupBy(*group_cols, "_first", "_last")
+             .agg(F.count(F.lit(1)).alias("_n"), F.max(carry).alias(carry)))
+    start = F.explode(F.sequence("_first", "_last", F.lit(adv))).alias("_start")
+    return (panes.select(*group_cols, carry, "_n", start)
+            .groupBy(*group_cols, "_start").agg(F.sum("_n").alias("count"), F.max(carry).alias(carry))
+            .select(*group_cols, F.timestamp_micros("_start").alias("window_start"),
+                    F.timestamp_micros(F.col("_start") + size).alias("window_end"), "count", carry))
+
+
 def offset_bucket(offset: str, bucket_size: int) -> Column:
     """Offset range of a row, never null.
 

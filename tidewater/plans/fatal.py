@@ -80,15 +80,14 @@ def window_counts(events: DataFrame, grace_s: float = 0.0, size_s: float = SIZE_
                   keep: Column | None = None) -> DataFrame:
     """Final count per (group, window) of counted events.
 
+    Records are first counted in panes, so none is repeated for each window it lies in.
     ``closed_only`` keeps windows with ``end + grace <= max event time``.  The
     greatest event time comes with every row from the stream-time bucket
     table, so the input is read once and no row of it passes through one task.
     """
-    pairs = counted_windows(events, grace_s, size_s, advance_s, bucket_size, partition_cols,
-                            keep=keep, horizon="_horizon")
-    counts = (pairs.filter("counted")
-              .groupBy(*group_cols, "window_start", "window_end")
-              .agg(F.count(F.lit(1)).alias("count"), F.max("_horizon").alias("_horizon")))
+    timed = W.with_stream_time(events, partition_cols=partition_cols, bucket_size=bucket_size,
+                               dedupe=True, keep=keep, horizon="_horizon")
+    counts = W.count_in_windows(timed, size_s, advance_s, grace_s, group_cols, carry="_horizon")
     if closed_only:
         counts = counts.filter(W.closed("window_end", F.col("_horizon"), grace_s))
     return counts.select(*group_cols, "window_start", "window_end", "count")

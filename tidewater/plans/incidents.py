@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import payload as P
+from tidewater.operators import ordered
 from tidewater.operators import windows as W
-from tidewater.plans.fatal import fatal_flag
+from tidewater.plans.fatal import ADVANCE_S, SIZE_S, fatal_flag, fatal_window_counts
 from tidewater.plans.logs import ID, level_of, parsed
 from tidewater.session import apply_required_conf, table_path
 from tidewater.sources.topics import distinct_records, read_topic, utf8_text
@@ -63,6 +64,75 @@ def fatal_outages(records: DataFrame, quiet_s: float = 3600, chunk_s: float = 86
                     F.floor((back - begun) / 1000).cast("long").alias("silent_ms")))
 
 
+def fatal_incidents(records: DataFrame, factor: float = 4) -> DataFrame:
+    """FATAL-heavy windows merged into incidents, with their span, peak, records and services.
+
+    A closed window of the flagship job is alarming when its count is at least
+    ``factor`` times the mean of all of them.  Alarming windows that overlap
+    or touch are one incident.  Its records are all FATAL ones in its span,
+    late ones too: they are counted by minute and service first, and only
+    those counts are placed in incidents, whose bounds are whole minutes.
+    """
+    counts = fatal_window_counts(records)
+    usual = counts.agg(F.avg("count")).scalar()
+    start = W.event_micros("window_start")
+    alarming = counts.filter(F.col("count") >= factor * usual).select(
+        "count", start.alias("start"), F.floor(start / W.seconds(86_400)).alias("day"), F.lit(1).alias("all"))
+    # A window begins an incident if the one before it ended earlier.
+    before = ordered.prefix_scan_max(alarming, ["all"], "day", ["start"], "start", "before")
+    begins = (F.col("before").isNull() | (F.col("before") + W.seconds(SIZE_S) < F.col("start"))).cast("long")
+    windows = ordered.prefix_scan_sum(before.withColumn("begins", begins), ["all"], "day", ["start"], "begins", "incident")
+    spans = windows.groupBy("incident").agg(
+        F.min("start").alias("from"), (F.max("start") + W.seconds(SIZE_S)).alias("to"),
+        F.count(F.lit(1)).alias("windows"), F.max("count").alias("peak_count"))
+
+    minute = W.seconds(ADVANCE_S)
+    fatal = distinct_records(records.filter(fatal_flag("value")).select(
+        *ID, W.event_micros("timestamp").alias("time"), P.string_member(P.parse_object(utf8_text("value")), "svc").alias("svc")))
+    by_minute = (fatal.groupBy((F.col("time") - F.pmod("time", F.lit(minute))).alias("minute"), "svc")
+                 .agg(F.count(F.lit(1)).alias("records")))
+    held = spans.select("incident", F.explode(F.sequence("from", F.col("to") - minute, F.lit(minute))).alias("minute"))
+    by_service = by_minute.join(held, "minute").groupBy("incident", "svc").agg(F.sum("records").alias("records"))
+    found = by_service.groupBy("incident").agg(
+        F.sum("records").alias("records"), F.count("svc").alias("services"),
+        F.min(F.when(F.col("svc").isNotNull(), F.struct(-F.col("records"), "svc"))).alias("top"))
+    return spans.join(found, "incident").select(
+        F.timestamp_micros("from").alias("incident_start"), F.timestamp_micros("to").alias("incident_end"),
+        "windows", "peak_count", "records", "services", F.col("top.svc").alias("top_svc"))
+
+
+def failure_precursors(records: DataFrame, lead_s: float = 1800) -> DataFrame:
+    """Per message pattern: how often a FATAL record of the same key follows within ``lead_s``.
+
+    ``lift`` compares that share with the share over all patterns.  A key's
+    records are cut into stretches of ``lead_s``; the first FATAL record of the
+    next stretch is shown to each, so none needs the key's whole history.
+    """
+    lead = W.seconds(lead_s)
+    dated = records.filter(F.col("key").isNotNull() & F.coalesce(F.col("timestampType") != NO_TIMESTAMP, F.lit(True)))
+    message = F.when(level_of().isNotNull(), message_pattern(P.string_member("pv", "msg")))
+    rows = distinct_records(parsed(dated).select(
+        *ID, utf8_text("key").alias("key"), W.event_micros("timestamp").alias("time"),
+        F.coalesce(level_of() == "FATAL", F.lit(False)).alias("fatal"), message.alias("pattern")))
+    # One row for all records of a key with the same pattern and time.
+    events = (rows.filter("fatal OR pattern IS NOT NULL")
+              .groupBy("key", "time", F.when(~F.col("fatal"), F.col("pattern")).alias("pattern"))
+              .agg(F.count(F.lit(1)).alias("records"))
+              .withColumn("stretch", F.floor(F.col("time") / lead)))
+    failures = events.filter("pattern IS NULL").groupBy("key", "stretch").agg(F.min("time").alias("time"))
+    ahead = failures.select("key", "time", F.lit(None).cast("string").alias("pattern"), F.lit(0).cast("long").alias("records"),
+                            (F.col("stretch") - 1).alias("stretch"))
+    later = Window.partitionBy("key", "stretch").orderBy("time").rangeBetween(1, Window.unboundedFollowing)
+    following = F.min(F.when(F.col("pattern").isNull(), F.col("time"))).over(later)
+    judged = events.unionByName(ahead).withColumn("following", following).filter("pattern IS NOT NULL")
+    followed = F.sum(F.when(F.col("following") <= F.col("time") + lead, F.col("records")).otherwise(0))
+    patterns = judged.groupBy("pattern").agg(F.sum("records").alias("records"), followed.alias("followed"))
+    usual = patterns.agg(F.sum("followed") / F.sum("records")).scalar()
+    share = F.col("followed") / F.col("records")
+    return patterns.select("pattern", "records", "followed", share.alias("share"),
+                           F.when(usual > 0, share / usual).alias("lift"))
+
+
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     return read_topic(spark, table_path(tables_dir, "log_records"))
@@ -74,3 +144,11 @@ def log_patterns_job(spark, tables_dir):
 
 def fatal_outages_job(spark, tables_dir, quiet_s: float = 3600):
     return fatal_outages(_logs(spark, tables_dir), quiet_s)
+
+
+def fatal_incidents_job(spark, tables_dir, factor: float = 4):
+    return fatal_incidents(_logs(spark, tables_dir), factor)
+
+
+def failure_precursors_job(spark, tables_dir, lead_s: float = 1800):
+    return failure_precursors(_logs(spark, tables_dir), lead_s)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.session import apply_required_conf, table_path
 from tidewater.sources.offsets import last_commits, read_offsets
@@ -117,6 +118,41 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
                     (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_by")))
 
 
+def delivery_audit(commits: DataFrame, *topics: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Per (group, topic, partition): records read, deliveries, and records read more than once.
+
+    Up to each commit a group read from its previous position to the new one, or
+    nothing after a rewind.  A sweep over the ends of these stretches gives how
+    often each range between two ends was read; how many records lie before
+    an end is counted once for all groups, in chunks of offsets.
+    """
+    key, place = ["group_id", "topic", "partition"], ["topic", "partition"]
+    line = Window.partitionBy(*key).orderBy("commit_time", "committed_offset")
+    steps = commits.select(*key, "commit_time", "committed_offset").distinct().select(
+        *key, F.coalesce(F.lag("committed_offset").over(line), F.lit(-1)).alias("from"), F.col("committed_offset").alias("to"))
+    turn = F.explode(F.array(F.struct(F.col("from").alias("offset"), F.lit(1).alias("change")),
+                             F.struct(F.col("to").alias("offset"), F.lit(-1).alias("change")))).alias("end")
+    ends = (steps.filter("to > from").select(*key, turn).groupBy(*key, "end.offset")
+            .agg(F.sum("end.change").alias("change")))
+
+    records = distinct_records(_union([t.select(*place, "offset") for t in topics])).withColumn("record", F.lit(1))
+    marks = ends.select(*place, "offset").distinct().withColumn("record", F.lit(0))
+    points = records.unionByName(marks).withColumn("chunk", W.offset_bucket("offset", chunk))
+    counted = ordered.prefix_scan_sum(points, place, "chunk", ["offset", "record"], "record", "before")
+    before = counted.filter("record = 0").select(*place, "offset", "before")
+
+    sweep = Window.partitionBy(*key).orderBy("offset")
+    ranges = ends.join(before, [*place, "offset"]).select(
+        *key, F.sum("change").over(sweep).alias("times"), (F.lead("before").over(sweep) - F.col("before")).alias("records"))
+    read = ranges.filter("times > 0 AND records > 0").groupBy(*key).agg(
+        F.sum("records").alias("records_read"), F.sum(F.col("records") * F.col("times")).alias("deliveries"),
+        F.sum(F.when(F.col("times") > 1, F.col("records")).otherwise(0)).alias("redelivered"),
+        F.max("times").alias("max_deliveries"))
+    totals = ["records_read", "deliveries", "redelivered", "max_deliveries"]
+    return commits.select(*key).distinct().join(read, key, "left").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in totals])
+
+
 def resume_from_commits(commits: DataFrame, topics: list[DataFrame],
                         group_id: str = "fatal-window-app") -> DataFrame:
     """Records a group still has to process: at or after its last commit per partition.
@@ -270,6 +306,10 @@ def consumer_time_lag_job(spark, tables_dir):
     return consumer_time_lag(_commits(spark, tables_dir), *_topics(spark, tables_dir))
 
 
+def delivery_audit_job(spark, tables_dir):
+    return delivery_audit(_commits(spark, tables_dir), *_topics(spark, tables_dir))
+
+
 def commit_rewinds_job(spark, tables_dir):
     apply_required_conf(spark)
     return commit_rewinds(_commits(spark, tables_dir))
