@@ -33,8 +33,9 @@ def plain_availability(rows, failed):
             1 - sum(outages) / observed if observed else None
 
 
-@pytest.mark.parametrize("stretch_s", [600, 100_000, 7])
-def test_instance_availability(spark, tables, stretch_s):
+@pytest.mark.parametrize("stretch_s,batch_rows", [(3600, 10_000), (10_000_000, 7), (60, 10_000)])
+def test_instance_availability(spark, tables, stretch_s, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     tests = [(None, B.is_fatal), (lambda key, value: F.octet_length(value) % 3 > 0, lambda r: len(r["value"]) % 3 > 0)]
     for failed, plain in tests:
         found = {r[0]: (tuple(r)[1:-1], r.availability)
@@ -42,6 +43,7 @@ def test_instance_availability(spark, tables, stretch_s):
         expected = {k: (numbers, share) for k, numbers, share in plain_availability(recs(tables), plain)}
         assert {k: v[0] for k, v in found.items()} == {k: v[0] for k, v in expected.items()}
         assert all(found[k][1] == pytest.approx(v[1]) for k, v in expected.items())
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_stack_trace_hotspots(spark, tables):

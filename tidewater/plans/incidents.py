@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import payload as P
-from tidewater.operators import ordered
 from tidewater.operators import windows as W
 from tidewater.plans.fatal import ADVANCE_S, SIZE_S, fatal_flag, fatal_window_counts
 from tidewater.plans.logs import ID, level_of, parsed
@@ -73,15 +72,14 @@ def fatal_incidents(records: DataFrame, factor: float = 4) -> DataFrame:
     late ones too: they are counted by minute and service first, and only
     those counts are placed in incidents, whose bounds are whole minutes.
     """
-    counts = fatal_window_counts(records)
-    usual = counts.agg(F.avg("count")).scalar()
-    start = W.event_micros("window_start")
-    alarming = counts.filter(F.col("count") >= factor * usual).select(
-        "count", start.alias("start"), F.floor(start / W.seconds(86_400)).alias("day"), F.lit(1).alias("all"))
-    # A window begins an incident if the one before it ended earlier.
-    before = ordered.prefix_scan_max(alarming, ["all"], "day", ["start"], "start", "before")
-    begins = (F.col("before").isNull() | (F.col("before") + W.seconds(SIZE_S) < F.col("start"))).cast("long")
-    windows = ordered.prefix_scan_sum(before.withColumn("begins", begins), ["all"], "day", ["start"], "begins", "incident")
+    # One row a minute at most, however many records: few enough for one task.
+    whole, line = Window.partitionBy(), Window.partitionBy().orderBy("start")
+    alarming = (fatal_window_counts(records).select(W.event_micros("window_start").alias("start"), "count",
+                                                    F.avg("count").over(whole).alias("usual"))
+                .filter(F.col("count") >= factor * F.col("usual")))
+    apart = F.col("start") - F.lag("start").over(line) > W.seconds(SIZE_S)
+    windows = alarming.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int")) \
+        .withColumn("incident", F.sum("begins").over(line))
     spans = windows.groupBy("incident").agg(
         F.min("start").alias("from"), (F.max("start") + W.seconds(SIZE_S)).alias("to"),
         F.count(F.lit(1)).alias("windows"), F.max("count").alias("peak_count"))

@@ -26,9 +26,9 @@ UPTIME = ("records long, first long, last long, lead boolean, first_up long, fai
           " open_since long")
 
 
-def fold_uptime(table: pa.Table) -> dict:
+def fold_uptime(records: pa.RecordBatch) -> dict:
     """The state of some records in order of time."""
-    time, failed = table["time"].to_numpy(), table["failed"].to_numpy()
+    time, failed = records["time"].to_numpy(), records["failed"].to_numpy(zero_copy_only=False)
     begins = np.flatnonzero(np.diff(failed.astype(np.int8), prepend=-1))
     state = {"records": len(time), "first": int(time[0]), "last": int(time[-1]), "lead": bool(failed[0]),
              "first_up": None, "failures": 0, "down": 0, "longest": 0, "open_since": None}
@@ -72,7 +72,7 @@ def merge_uptime(one: dict, two: dict) -> dict:
 
 
 def instance_availability(records: DataFrame, failed: Callable[[Column, Column], Column] | None = None,
-                          stretch_s: float = 600) -> DataFrame:
+                          stretch_s: float = 3600) -> DataFrame:
     """Per key: how often it failed, how long it was down, and the share of time it was up.
 
     An instance is down from a failed record to its next record that has not failed, or
