@@ -106,6 +106,7 @@ def main(argv: list[str] | None = None) -> int:
         stream.add_argument(name, required=True, help=text)
     stream.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
     stream.add_argument("--rejects", help="folder for unusable payloads and the reason")
+    stream.add_argument("--updates", action="store_true", help="send growing counts of open windows too")
     stream.add_argument("--every", default="10 seconds", help="time between batches")
     stream.add_argument("--once", action="store_true", help="stop after what is there now")
     stream.add_argument("--ended", action="store_true", help="no more records will come; implies --once")
@@ -120,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
         else build_session(None)
     if a.cmd == "stream":
         from tidewater.streaming.window_service import start_fatal_output
-        queries = start_fatal_output(spark, a.topic, a.out, a.checkpoint, a.partitions, a.rejects, a.ended,
+        queries = start_fatal_output(spark, a.topic, a.out, a.checkpoint, a.partitions, a.rejects, a.ended, a.updates,
                                      None if a.once or a.ended else a.every)
         for query in queries:
             query.awaitTermination()
