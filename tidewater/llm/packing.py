@@ -9,7 +9,6 @@ by one task, without padding.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -146,10 +145,15 @@ class WordTokenizer:
                 yield ids[cuts[row]:cuts[row + 1]]
 
 
-@functools.cache
 def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, with the words it has learned."""
-    return WordTokenizer(path)
+    """One tokenizer for all tasks of a Python worker, with the words it has learned.
+
+    It is kept with its class: a worker that has not installed the package gets
+    functions anew with each task, but the class only once.
+    """
+    if getattr(WordTokenizer, "shared_path", None) != path:
+        WordTokenizer.shared_path, WordTokenizer.shared = path, WordTokenizer(path)
+    return WordTokenizer.shared
 
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
