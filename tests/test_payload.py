@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.functions import payload as P
 from tidewater.functions.text import tokens
@@ -78,8 +79,8 @@ def test_classification(spark):
 
 def test_member_types(spark):
     v = '{"s":"x","i":12,"f":1.0,"e":1e3,"b":true,"n":null,"o":{},"a":[],"big":123456789012345678901}'
-    df = spark.createDataFrame([(v,)], "v string").select(P.parse_object("v").alias("pv"))
-    r = df.select(*[P.json_type(P.member("pv", k)).alias(k)
+    df = spark.createDataFrame([(v,)], "v string").select("v", P.parse_object("v").alias("pv"))
+    r = df.select(*[P.json_type(P.member("pv", k), F.col("v"), F.lit(k)).alias(k)
                     for k in ("s", "i", "f", "e", "b", "n", "o", "a", "big")],
                   P.int64_member("pv", "i").alias("i64"), P.int64_member("pv", "f").alias("f64"),
                   P.number_member("pv", "f").alias("fnum"), P.string_member("pv", "i").alias("istr"),
@@ -166,3 +167,12 @@ def test_random_payloads_match_python(spark):
                   for v, r in zip(vals, out)
                   if python_rule(v) != (r.reason or ("fatal" if r.fatal else "other"))]
     assert not mismatches, mismatches[:5]
+
+
+def test_types_of_very_long_numbers(spark):
+    from tidewater.plans.logs import payload_field_profile
+    text = ('{"long": ' + "7" * 42 + ', "whole": 10000000000000000000.0, "big": 10000000000000000000, "e": 1e5, "e": 12.0,'
+            ' "f": 3, "f": 1E4, "a.b": -' + "3" * 50 + "}")
+    df = spark.createDataFrame([("t", 0, 1, bytearray(text.encode()))], "topic string, partition int, offset long, value binary")
+    assert {(r.field, r.json_type) for r in payload_field_profile(df).collect()} == {
+        ("long", "integer"), ("whole", "number"), ("big", "integer"), ("e", "number"), ("f", "number"), ("a.b", "integer")}

@@ -106,3 +106,23 @@ def test_windows_wait_for_a_partition_that_starts_late(spark):
     job.finish(spark)
     with pytest.raises(RuntimeError):
         job.process(batch(0, 1000), 2)
+
+
+@pytest.mark.parametrize("size", [3, 1000])
+def test_running_text_in_pieces(spark, size):
+    work = tempfile.mkdtemp()
+    job = jobs.RunningText(f"{work}/out", f"{work}/fatal", f"{work}/state", size)
+    batches = [[(0, 1, "aé"), (0, 2, None), (1, 1, "")], [(0, 2, None), (0, 3, "b"), (0, 4, "😀xyz12"), (1, 2, "")],
+               [(0, 4, "😀xyz12"), (0, 5, ""), (1, 3, "late"), (2, 1, '{"log_event":"FATAL"}')], [(0, 6, "end")]]
+    texts, seen = {}, set()
+    for number, rows in enumerate(batches):
+        job.process(spark.createDataFrame([(None, None if v is None else bytearray(v.encode()), "t:x", p, o, T0, 0) for p, o, v in rows],
+                                          RECORD_SCHEMA), number)
+        for p, o, v in rows:
+            if v is not None and (p, o) not in seen:
+                texts[p] = texts.get(p, "") + v
+            seen.add((p, o))
+        expected = {("t:x", p, k, text[k * size:(k + 1) * size]) for p, text in texts.items()
+                    for k in range(max(-(-len(text) // size), 1))}
+        assert {tuple(r) for r in job.result(spark).collect()} == expected
+    assert [(r.partition, r.offset) for r in job.fatal.result(spark).collect()] == [(2, 1)]

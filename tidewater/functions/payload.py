@@ -89,20 +89,27 @@ def member(pv: Column | str, name: str) -> Column:
     return F.variant_get(_c(pv), f"$.{name}", "variant")
 
 
-def json_type(v: Column) -> Column:
-    """JSON type of a VARIANT value: string, integer, number, boolean, null, object, array.
+def written_as_integer(text: Column, name: Column) -> Column:
+    """Whether the number that a JSON text holds under a top-level name has no fraction or exponent."""
+    numbers = F.map_entries(F.from_json(text, "map<string,string>"))  # a float keeps its point, an integer its digits
+    last = F.element_at(F.filter(numbers, lambda e: e.key == name), -1)
+    return last.value.rlike("^-?[0-9]+$")
+
+
+def json_type(v: Column, text: Column, name: Column) -> Column:
+    """JSON type of a top-level member: string, integer, number, boolean, null, object, array.
 
     ``integer`` is a number written without fraction or exponent.  The VARIANT
-    keeps 64-bit integers as BIGINT and very large ones as DECIMAL(p, 0) with
-    p >= 19; fractional numbers become DOUBLE or DECIMAL, and a fraction of
-    zeros (``12.0``) folds to a scale-0 DECIMAL shorter than 19 digits.
+    ``v`` keeps 64-bit integers as BIGINT.  A DOUBLE or a DECIMAL of 19 digits
+    or more without scale may have been either, which only the text tells.
     """
     s = F.schema_of_variant(v)
     prec = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1)
+    unclear = (s == "DOUBLE") | F.coalesce(prec.try_cast("int") >= 19, F.lit(False))
     return (F.when(v.isNull(), F.lit(None))
             .when(s == "STRING", "string")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(F.coalesce(prec.try_cast("int") >= 19, F.lit(False)), "integer")
+            .when(unclear, F.when(written_as_integer(text, name), "integer").otherwise("number"))
             .when((s == "DOUBLE") | (s == "FLOAT") | s.startswith("DECIMAL"), "number")
             .when(s == "BOOLEAN", "boolean")
             .when(s == "VOID", "null")

@@ -210,10 +210,10 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
     shuffle never carries the payload text itself.
     """
     spark = records.sparkSession
-    p = parsed(records.select(*ID, "value")).select(*ID, "pv")
+    p = parsed(records.select(*ID, "value")).select(*ID, "pv", "value_text")
     members = p.lateralJoin(spark.tvf.variant_explode(F.col("pv").outer()))
     rows = members.select(*ID, F.col("key").alias("field"),
-                          P.json_type(F.col("value")).alias("json_type")).distinct()
+                          P.json_type(F.col("value"), F.col("value_text"), F.col("key")).alias("json_type")).distinct()
     return rows.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -431,8 +431,12 @@ def fatal_count_anomalies(records: DataFrame, z_threshold: float = 3.0, slot_min
     """
     counts = fatal.fatal_window_counts(records)
     bounds = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 60 SECONDS")))
-                         .alias("window_start"))
+    # Days first, dealt out to tasks: one record dated decades back would else fill a single row with minutes.
+    days = bounds.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).repartition("day")
+    midnight = F.col("day").cast("timestamp")
+    minute = F.explode(F.sequence(midnight, midnight + F.expr("INTERVAL 1439 MINUTES"), F.expr("INTERVAL 60 SECONDS")))
+    grid = (days.select("lo", "hi", minute.alias("window_start"))
+            .filter("window_start BETWEEN lo AND hi").select("window_start"))
     full = (grid.join(counts, ["window_start"], "left")
             .select("window_start",
                     (F.col("window_start") + F.expr("INTERVAL 180 SECONDS")).alias("window_end"),

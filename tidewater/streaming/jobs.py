@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.encoding import utf8_bytes
 from tidewater.functions.text import explode_tokens
 from tidewater.operators import windows as W
-from tidewater.plans import fatal, logs, words
+from tidewater.plans import concat, fatal, logs, words
 from tidewater.session import apply_required_conf
 from tidewater.sources.topics import RECORD_SCHEMA, distinct_records, utf8_text
 from tidewater.streaming.state import VersionedTable, batch_written, read_output, write_batch_output
@@ -128,6 +129,52 @@ def fatal_records_stream(out_dir: str, state_dir: str) -> AppendRecords:
     return AppendRecords(out_dir, state_dir, lambda df: df.filter(fatal.fatal_flag("value")))
 
 
+class RunningText:
+    """The text of each topic partition, all its values in order, in numbered pieces of ``size`` code points.
+
+    Every batch appends the pieces that are new or have grown; a full piece
+    never changes.  The last piece of each partition is all that is carried on:
+    it goes before the new values as if it were one of them.  FATAL records
+    also go to a side output as they pass.
+    """
+
+    _PIECES = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                            T.StructField("piece", T.LongType()), T.StructField("value", T.StringType())])
+
+    def __init__(self, out_dir: str, fatal_dir: str, state_dir: str, size: int = 65_536):
+        self.out_dir, self.size = out_dir, size
+        self.parts = VersionedTable(f"{state_dir}/parts", _PARTS)
+        self.last = VersionedTable(f"{state_dir}/last", self._PIECES)
+        self.fatal = fatal_records_stream(fatal_dir, f"{state_dir}/fatal")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parts, last = self.parts.read(spark, batch_id), self.last.read(spark, batch_id)
+        new = _new_records(batch.filter(F.col("value").isNotNull())
+                           .select("topic", "partition", "offset", "timestamp", "value"), parts).persist()
+        carried = last.select("topic", "partition", F.lit(-1).cast("long").alias("offset"),
+                              F.lit(None).cast("timestamp").alias("timestamp"), utf8_bytes(F.col("value")).alias("value"))
+        place = F.concat_ws(":", F.col("partition").cast("string"), "topic")
+        texts = concat.concat_pieces(new.unionByName(carried).withColumn("key", utf8_bytes(place)), self.size)
+        before = last.select(place.alias("key"), F.col("piece").alias("first"), F.length("value").alias("held"))
+        pieces = texts.join(before, "key", "left").select(
+            F.substring_index("key", ":", 1).cast("int").alias("partition"), F.expr("substring(key, instr(key, ':') + 1)").alias("topic"),
+            (F.col("piece") + F.coalesce("first", F.lit(0))).alias("piece"), "value",
+            ((F.col("piece") > 0) | F.col("held").isNull() | (F.length("value") > F.col("held"))).alias("grown")).persist()
+        write_batch_output(pieces.filter("grown").select(self._PIECES.names), self.out_dir, batch_id)
+        self.last.write(pieces.groupBy("topic", "partition").agg(
+            F.max("piece").alias("piece"), F.max_by("value", "piece").alias("value")), batch_id)
+        self.parts.write(_advance(parts, new, ts=None), batch_id)
+        for d in (pieces, new):
+            d.unpersist()
+        self.fatal.process(batch, batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The latest state of every piece."""
+        return (read_output(spark, self.out_dir, self._PIECES).groupBy("topic", "partition", "piece")
+                .agg(F.max_by("value", "batch_id").alias("value")))
+
+
 def merge_topics_stream(out_dir: str, state_dir: str) -> AppendRecords:
     return AppendRecords(out_dir, state_dir)
 
