@@ -4,7 +4,9 @@
 that a topic dump appends to a folder.  Saved progress names the next offset of
 every topic partition, as a broker's consumer keeps it, not the files read: rows
 that a dump repeats are dropped by their offset alone, in the same batch or
-months later, with no state for each record.
+months later, with no state for each record.  So a partition's files must appear
+in the order of their offsets, as a consumer writes them: what appears below an
+offset that was read already counts as a copy.
 
 Options: ``path`` (folders, separated by commas), ``offsets_per_task`` and
 ``ended``.  With ``ended`` true no more records will come, and one last row with
