@@ -12,7 +12,9 @@ transpose, computed in blocks of shingles:
    paired with a few of them only, those that have the fewest rarer shingles.  In a group
    of near copies these are the least changed, so one component is found without forming its pairs.
 4. Only columns that still span several components are multiplied out, across
-   components.
+   components.  Rows of a column that many rows share are cut into tiles, and
+   each pair of tiles is multiplied out inside one task, which returns only
+   links.  So a large group makes no row for each of its pairs.
 5. A pair's overlap is accumulated over its columns.  Pairs that cannot reach
    the overlap their sizes call for, even if all that did not enter the product
    were shared, are discarded; the others are settled on their whole sets.
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.hot_keys import join_counted
 from tidewater.llm.text_arrays import Powers, mixed, shingle_sets
 from tidewater.session import scratch_path
 
@@ -256,28 +259,113 @@ def promising(met: DataFrame, threshold: Fraction) -> DataFrame:
     return counted.where(most * (t + whole) >= (F.col("size_a") + F.col("size_b")) * t).select("a", "b")
 
 
-def linked_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, shingle_words: int, threshold: Fraction,
-                 path: str) -> DataFrame:
-    """The pairs of rows whose whole sets are similar enough; intermediate tables go under ``path``.
+def sets_of(docs: DataFrame, members: DataFrame, rows: DataFrame, shingle_words: int, path: str) -> DataFrame:
+    """(row, shingles) with the whole sets of at least the given rows; intermediate tables go under ``path``.
 
-    ``members`` has the row of each document.  Whole sets are made again from one document of each
-    row that is in a pair, so most texts are not cut into shingles a second time.
+    ``members`` has the row of each document.  Sets are made again from one
+    document of each row, so most texts are not cut into shingles a second time.
     """
     spark = docs.sparkSession
-    pairs.write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    if pairs.isEmpty():
-        return pairs
     holders = members.groupBy("row").agg(F.min("doc_id").alias("doc_id"))
-    wanted = spark.sparkContext.broadcast(_filter_bits(
-        holders.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")))
+    wanted = spark.sparkContext.broadcast(_filter_bits(holders.join(rows.distinct(), "row", "left_semi")))
     docs.mapInArrow(_whole_sets(shingle_words, wanted), "row long, shingles binary").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets").dropDuplicates(["row"])
+    return spark.read.parquet(f"{path}/sets").dropDuplicates(["row"])
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (a, b) of rows whose whole sets are similar enough."""
     with_sets = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                  .select("a", "b", "set_a", "set_b"))
     return with_sets.mapInArrow(_overlapping(threshold), "a long, b long")
 
 
+#: Columns with more rows than this are multiplied out in tiles.
+JOINED_ROWS = 32
+#: A tile has about so many rows, or fewer if their sets have more shingles than this together.
+TILE_ROWS, TILE_SHINGLES = 500, 500_000
+#: Columns of a tile held densely at a time; those with fewer rows than the second number are added up as pairs.
+DENSE_COLUMNS, DENSE_ROWS = 4096, 8
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share: the incidence matrix times its transpose."""
+    count = len(sets)
+    shingle = np.concatenate(sets)
+    row = np.repeat(np.arange(count), [len(x) for x in sets])
+    order = np.argsort(shingle, kind="stable")
+    shingle, row = shingle[order], row[order]
+    begins = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
+    held = np.diff(begins, append=len(shingle))
+    column, rows = np.repeat(np.arange(len(held)), held), np.repeat(held, held)
+
+    few = (rows > 1) & (rows < DENSE_ROWS)
+    x, c = row[few], column[few]
+    total = np.zeros(count * count, np.int64)
+    for k in range(1, DENSE_ROWS - 1):
+        same = c[k:] == c[:-k]
+        total += np.bincount(x[:-k][same] * count + x[k:][same], minlength=count * count)
+    total = total.reshape(count, count)
+    total += total.T
+
+    many = rows >= DENSE_ROWS
+    x, c = row[many], np.cumsum(np.diff(column[many], prepend=-1) > 0) - 1
+    for start in range(0, int(c[-1]) + 1 if len(c) else 0, DENSE_COLUMNS):
+        low, high = np.searchsorted(c, (start, start + DENSE_COLUMNS))
+        block = np.zeros((count, int(c[high - 1]) - start + 1), np.float32)
+        block[x[low:high], c[low:high] - start] = 1
+        total += (block @ block.T).astype(np.int64)
+    return total
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the links of a symmetric matrix as still connect what all of them connect."""
+    left = linked.any(axis=1)
+    ends: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for start in np.flatnonzero(left):
+        if not left[start]:
+            continue
+        left[start] = False
+        border = np.array([start])
+        while len(border):
+            near = linked[border] & left
+            reached = np.flatnonzero(near.any(axis=0))
+            ends.append((border[near[:, reached].argmax(axis=0)], reached))
+            left[reached] = False
+            border = reached
+    return np.concatenate([a for a, _ in ends]), np.concatenate([b for _, b in ends])
+
+
+def _tile_links(threshold: Fraction):
+    """Map the sets of two tiles to links that connect all similar sets of different components."""
+    def run(tile: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
+        row, component = tile.column("row").to_numpy(), tile.column("component").to_numpy()
+        size = np.array([len(x) for x in sets])
+        t, whole = threshold.numerator, threshold.denominator
+        linked = overlaps(sets) * (t + whole) >= (size[:, None] + size) * t
+        a, b = spanning_links(linked & (component[:, None] != component))
+        return pa.table({"a": row[a], "b": row[b]})
+    return run
+
+
+def linked_in_tiles(rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links (a, b) between components among the rows of each group, enough to connect what is similar.
+
+    ``rows`` is a stored table of distinct (group, row, size, component).  Every
+    two rows of a group meet in a task that holds their two tiles.
+    """
+    counted = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("row"), "tiles").cast("int")
+    others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("own")))
+    dealt = (join_counted(rows, counted, ["group"], "rows").withColumn("own", own)
+             .withColumn("other", F.explode(others))
+             .select("group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "row", "component"))
+    return (dealt.join(sets, "row").groupBy("group", "x", "y")
+            .applyInArrow(_tile_links(threshold), "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5,
                       text_col: str = "text", id_col: str = "doc_id",
                       frequent_shingles: int = 1_000_000, block_entries: int = 500_000) -> DataFrame:
@@ -311,9 +399,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
          lambda block: _shared_columns(block, limit), "shingle long, a long, size_a int, at_a int, b long, size_b int, at_b int")
      .write.parquet(f"{path}/meetings"))
     meetings = spark.read.parquet(f"{path}/meetings")
-    starred = meetings.where("b is not null").drop("shingle")
-    (linked_pairs(texts, members, promising(starred, limit), shingle_words, limit, f"{path}/starred")
-     .write.parquet(f"{path}/links/step=1"))
+    promising(meetings.where("b is not null").drop("shingle"), limit).write.parquet(f"{path}/starred/pairs")
+    pairs = spark.read.parquet(f"{path}/starred/pairs")
+    sets = sets_of(texts, members, pairs.select(F.explode(F.array("a", "b")).alias("row")), shingle_words,
+                   f"{path}/starred")
+    linked_pairs(pairs, sets, limit).write.parquet(f"{path}/links/step=1")
     first = connected_components(spark.read.parquet(f"{path}/links/step=1").select("a", "b"))
 
     # Columns that still span components: multiply them out across components.
@@ -323,10 +413,16 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     columns = columns.withColumn("before", F.row_number().over(Window.partitionBy("row").orderBy("at")) - 1)
     grouped = (columns.join(first, columns["row"] == first["node"], "left")
                .withColumn("component", F.coalesce("component", "row")).drop("node"))
-    open_columns = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                    .where("x < y").select("shingle"))
-    spread = grouped.join(open_columns, "shingle")
-    x, y = spread.alias("x"), spread.alias("y")
+    open_columns = (grouped.groupBy("shingle").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("rows"),
+        F.min("row").alias("group")).where("x < y").drop("x", "y"))
+    grouped.join(open_columns, "shingle").write.parquet(f"{path}/open")
+    spread = spark.read.parquet(f"{path}/open")
+    # Columns of near copies mostly have the same smallest row, so their rows meet once and not in every column.
+    (spread.where(F.col("rows") > JOINED_ROWS).select("group", "row", "size", "component").distinct()
+     .write.parquet(f"{path}/shared"))
+    shared = spark.read.parquet(f"{path}/shared")
+    x, y = (spread.where(F.col("rows") <= JOINED_ROWS).alias(side) for side in "xy")
     able = F.expr("least(x.before, y.before) + least(x.size - x.at, y.size - y.at)") * (
         limit.numerator + limit.denominator) >= (F.col("x.size") + F.col("y.size")) * limit.numerator
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
@@ -334,7 +430,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, shingle_words: i
               .select(F.col("x.row").alias("a"), F.col("y.row").alias("b"),
                       F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"),
                       F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b")))
-    (linked_pairs(texts, members, promising(across, limit), shingle_words, limit, f"{path}/across")
+    promising(across, limit).write.parquet(f"{path}/across/pairs")
+    pairs = spark.read.parquet(f"{path}/across/pairs")
+    sets = sets_of(texts, members, pairs.select(F.explode(F.array("a", "b")).alias("row")).union(shared.select("row")),
+                   shingle_words, f"{path}/across")
+    (linked_pairs(pairs, sets, limit).union(linked_in_tiles(shared, sets, limit))
      .write.parquet(f"{path}/links/step=2"))
 
     links = spark.read.parquet(f"{path}/links").select("a", "b")
