@@ -37,7 +37,37 @@ def test_page_text(spark):
 
 def test_names_of_the_whole_page_drop_no_text():
     source = "<body class='has-sidebar menu'><article class='post comment-open'>text</article><div class='menu'>x</div>"
-    assert html_text.page_blocks(source) == (["text"], [], ["x"])
+    assert html_text.page_blocks(source) == (["text"], [], [False])
+
+
+def test_comments_and_adverts_by_parts_of_their_names():
+    source = ("<article class='post'><h1 id='comment-culture'>Title</h1><p>story</p><div class='reader-comments'>a</div>"
+              "<div class='sidebar_left'>b</div><p class='ad-banner'>c</p></article><article class='comment'>d</article>"
+              "<div class='has-sidebar'>outside</div>")
+    assert html_text.page_blocks(source) == (["Title", "story"], ["outside"], [True, False])
+
+
+def test_articles_keep_headings_and_openings_that_others_share(spark):
+    title, opening = (" ".join(f"{x}{i}" for i in range(10)) for x in "to")
+    pages = [(f"http://h/{i}", f"<article><h1>{title}</h1><p>{opening if i < 4 else i}</p><p>body {i}</p></article>")
+             for i in range(10)]
+    assert texts_of(spark, pages) == [f"{title} {opening if i < 4 else i} body {i}" for i in range(10)]
+
+
+def test_passages_against_brute_force():
+    words = np.random.default_rng(4).integers(0, 3, 400)
+    left = np.concatenate((np.arange(150, 0, -1), np.arange(250, 0, -1)))
+    for length in (1, 5, 8):
+        rank = html_text.passages(words, left, length)
+        runs = [tuple(words[k:k + length]) if left[k] >= length else None for k in range(400)]
+        assert [x is None for x in runs] == (rank < 0).tolist()
+        assert len(set(zip(runs, rank.tolist(), strict=True))) == len(set(runs)) == len(set(rank.tolist()))
+
+
+def test_no_pages_give_no_text(spark):
+    assert texts_of(spark, [("http://h/", "")]) == [""]
+    table = spark.createDataFrame([], "page_id long, url string, html string, host string, text string")
+    assert html_text.extract_text(table).count() == 0
 
 
 def texts_of(spark, pages):
