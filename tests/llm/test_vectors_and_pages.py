@@ -87,3 +87,14 @@ def test_a_notice_inside_articles_is_removed(spark):
     pages = [(f"http://h/{i}", f"<article><p>{story.replace('s', 'abcd'[i])}</p><p>{notice}</p></article>") for i in range(4)]
     pages += [(f"http://other/{i}", f"<article>{story} {i}</article>") for i in range(4)]
     assert texts_of(spark, pages) == [story.replace("s", x) for x in "abcd"] + [f"{story} {i}" for i in range(4)]
+
+
+def test_parts_of_a_host_do_not_change_its_texts(spark, monkeypatch):
+    notice, rare = (" ".join(f"{x}{i}" for i in range(10)) for x in "nr")
+    # 12 of 120 pages have the notice, 11 the other passage: just enough, and just too few.
+    pages = [(f"http://h/{i}", f"<p>{notice if i < 12 else rare if i < 23 else ''} {i} own</p>") for i in range(120)]
+    expected = [f"{rare} {i} own" if 12 <= i < 23 else f"{i} own" for i in range(120)]
+    assert texts_of(spark, pages) == expected
+    monkeypatch.setattr(html_text, "SORTED_CHARS", 300)
+    monkeypatch.setattr(html_text, "PART_PAGES", 15, raising=False)
+    assert texts_of(spark, pages) == expected
