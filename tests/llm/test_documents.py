@@ -165,3 +165,19 @@ def test_learned_operators_on_held_out_rows(spark):
     tokens = {(d.doc_id, m.start(1), m.end(1)) for d in docs.collect()
               for m in re.finditer(r'token = "([0-9a-f]{40})"', d.text or "", re.I)}
     assert {tuple(r)[:3] for r in secrets.find_secrets(docs).collect()} == tokens
+
+
+def test_texts_stay_where_they_are_when_few_have_disclosing_terms(spark):
+    # Made-up addresses; the name stands next to its address each time.
+    rows = [(i, f"text {i} " + hashlib.sha256(str(i).encode()).hexdigest() * 20 + (" Zorblax z@shop.example" if i < 5 else ""))
+            for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        found = personal_data.find_personal_data(table)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum("term:" in r.spans for r in found.collect()) == 5
+    assert "BroadcastHashJoin" in plan

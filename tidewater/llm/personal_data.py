@@ -101,7 +101,8 @@ def revealing_terms(base: DataFrame, disclosure: float, support: int) -> DataFra
     term = F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term")
     terms = (base.select(term).groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
              .where(F.col("term_docs") >= support))
-    near = base.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "copy", term)
+    near = (base.where(F.size("found") > 0).join(held.select("doc_id").distinct(), "doc_id", "left_semi")
+            .select("doc_id", "copy", term))
     # A term in more documents than this misses the threshold even if all of the entity's have it.
     total = base.agg(F.count(F.lit(1)).cast("double")).scalar()
     most = F.pow("entity_docs", F.lit(disclosure)) * F.pow(total, F.lit(1 - disclosure)) * (1 + 1e-9)
@@ -117,15 +118,20 @@ def revealing_terms(base: DataFrame, disclosure: float, support: int) -> DataFra
     return counted.where((content > 0) & (mutual >= disclosure * content)).select("entity", "term")
 
 
-def _occurrences(texts: DataFrame, base: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, terms): the spans of every occurrence of the terms, in whichever text."""
+def _occurrences(texts: DataFrame, base: DataFrame, terms: DataFrame, path: str) -> DataFrame:
+    """(doc_id, terms): the spans of every occurrence of the terms, in whichever text.
+
+    Which documents have terms is stored under ``path``, so that Spark knows how few they are before it
+    joins them, and leaves the texts where they are.
+    """
     forms = (base.select("doc_id", F.explode("words").alias("form")).withColumn("term", F.lower("form"))
              .join(terms, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("form").alias("forms")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("forms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     spans = F.transform(located(F.col("text"), F.col("pattern")), lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), s["end"].alias("end"),
         F.lit("term").alias("kind")))
-    return (texts.join(forms.select("doc_id", pattern.alias("pattern")), "doc_id")
+    forms.select("doc_id", pattern.alias("pattern")).write.parquet(path)
+    return (texts.join(texts.sparkSession.read.parquet(path), "doc_id")
             .select("doc_id", spans.alias("terms")).groupBy("doc_id").agg(F.first("terms").alias("terms")))
 
 
@@ -155,7 +161,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int =
      .write.parquet(f"{path}/base"))
     base = spark.read.parquet(f"{path}/base")
     revealing_terms(base, disclosure, support).select("term").distinct().write.parquet(f"{path}/terms")
-    added = (_occurrences(texts, base, spark.read.parquet(f"{path}/terms"))
+    added = (_occurrences(texts, base, spark.read.parquet(f"{path}/terms"), f"{path}/forms")
              .withColumnRenamed("doc_id", "__id"))
     plain = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"),
                                                     s["end"].alias("end"), s["kind"].alias("kind")))
