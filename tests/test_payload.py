@@ -176,3 +176,12 @@ def test_types_of_very_long_numbers(spark):
     df = spark.createDataFrame([("t", 0, 1, bytearray(text.encode()))], "topic string, partition int, offset long, value binary")
     assert {(r.field, r.json_type) for r in payload_field_profile(df).collect()} == {
         ("long", "integer"), ("whole", "number"), ("big", "integer"), ("e", "number"), ("f", "number"), ("a.b", "integer")}
+
+
+def test_fields_are_counted_without_a_row_for_each_record(spark):
+    from tidewater.plans.logs import payload_field_profile
+    rows = [("t", 0, offset, bytearray(b'{"a": 1}')) for offset in [*range(60, 200), 61, 130]] + [("t", 1, 61, bytearray(b'{"a": 2}'))]
+    profile = payload_field_profile(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    assert [tuple(r) for r in profile.collect()] == [("a", "integer", 141)]
+    shuffled = [x for x in profile._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hash" in x]
+    assert shuffled and not any("offset" in x for x in shuffled)

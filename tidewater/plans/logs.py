@@ -205,16 +205,20 @@ def rekey_by_service(records: DataFrame) -> DataFrame:
 def payload_field_profile(records: DataFrame) -> DataFrame:
     """Per top-level member name and JSON type: records holding it with that type.
 
-    Payloads are parsed where they are read and exploded into narrow
-    (record, field, type) rows; dump copies are dropped on those rows, so the
-    shuffle never carries the payload text itself.
+    Payloads are parsed where they are read.  The records with a field and
+    type are kept as one bit for each of 64 neighbouring offsets, so a dump's
+    copies set the same bit, and tasks hold and shuffle a few rows for every 64
+    records, without the payload text.
     """
     spark = records.sparkSession
     p = parsed(records.select(*ID, "value")).select(*ID, "pv", "value_text")
     members = p.lateralJoin(spark.tvf.variant_explode(F.col("pv").outer()))
-    rows = members.select(*ID, F.col("key").alias("field"),
-                          P.json_type(F.col("value"), F.col("value_text"), F.col("key")).alias("json_type")).distinct()
-    return rows.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    rows = members.select("topic", "partition", F.shiftright("offset", 6).alias("stretch"), F.col("key").alias("field"),
+                          P.json_type(F.col("value"), F.col("value_text"), F.col("key")).alias("json_type"),
+                          F.expr("shiftleft(1L, int(offset & 63))").alias("bit"))
+    held = rows.groupBy("topic", "partition", "stretch", "field", "json_type").agg(F.bit_or("bit").alias("bits"))
+    # Without an offset there is no bit, and the rows count as one record.
+    return held.groupBy("field", "json_type").agg(F.sum(F.coalesce(F.bit_count("bits"), F.lit(1))).alias("records"))
 
 
 def quarantine_rate_hourly(records: DataFrame) -> DataFrame:
