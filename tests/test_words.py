@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import brute as B
 from support import to_py
+from tidewater.operators import ordered
 from tidewater.plans import words
 from tidewater.sources.topics import read_topic
 
@@ -99,3 +100,20 @@ def test_approx_words(spark, tables):
             assert w not in got
     for w, e in got.items():
         assert abs(e - cnt[w]) <= 0.0001 * n
+
+
+def test_running_count_sorts_rows_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = [("t", p, offset * 9000, k, "ab"[k % 2]) for p in (0, 1) for offset in range(5) for k in range(3)]
+        tokens = spark.createDataFrame(rows, "topic string, partition int, offset long, position int, word string")
+        counts = ordered.running_count(tokens, ["word"], ["topic", "partition", "offset", "position"])
+        seen = Counter()
+        for r in sorted(counts.collect(), key=lambda r: (r.partition, r.offset, r.position)):
+            seen[r.word] += 1
+            assert r["count"] == seen[r.word]
+        above_join = counts._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+        assert "Window" not in above_join
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.windows import DEFAULT_BUCKET, offset_bucket
 
+#: Offsets in a piece of a running count: a task holds all rows of one key and piece at once.
+COUNT_BUCKET = 1 << 14
+
 
 def _bucket(offset: str, bucket_size: int) -> Column:
     return offset_bucket(offset, bucket_size)
@@ -22,7 +25,7 @@ def _bucket(offset: str, bucket_size: int) -> Column:
 
 def running_count(df: DataFrame, key_cols: list[str], order_cols: list[str],
                   offset: str = "offset", out: str = "count",
-                  bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+                  bucket_size: int = COUNT_BUCKET) -> DataFrame:
     """Per key, the number of rows up to and including this one in ``order_cols`` order.
 
     ``order_cols`` must start with the columns that order pieces (such as
@@ -30,7 +33,8 @@ def running_count(df: DataFrame, key_cols: list[str], order_cols: list[str],
     (such as a token position).  Rows are cut into (key, prefix-of-order,
     offset bucket) pieces; a piece's total is a partial aggregate, earlier
     pieces' totals are summed by a window over the small piece table, and the
-    running count inside a piece finishes the job.
+    running count inside a piece finishes the job.  It comes before the join,
+    which then finds the rows sorted and needs no second sort of them.
     """
     i = order_cols.index(offset)
     outer = order_cols[:i]            # e.g. topic, partition
@@ -46,9 +50,9 @@ def running_count(df: DataFrame, key_cols: list[str], order_cols: list[str],
     prior = sizes.select(*piece, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior"))
     within = Window.partitionBy(*piece).orderBy(*inner) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (b.join(prior, on=piece, how="inner")
-             .withColumn(out, F.col("_prior") + F.count(F.lit(1)).over(within))
-             .drop("_bucket", "_prior"))
+    return (b.withColumn("_within", F.count(F.lit(1)).over(within)).join(prior, on=piece, how="inner")
+             .withColumn(out, F.col("_prior") + F.col("_within"))
+             .drop("_bucket", "_prior", "_within"))
 
 
 def ordered_reduce(df: DataFrame, group_cols: list[str], value: str,
