@@ -60,6 +60,11 @@ def concat_pieces(records: DataFrame, size: int = 65_536, whole_topic: bool = Fa
         values = _values(records).withColumn("key", F.lit(OUTPUT_KEY))
     else:
         values = _values(records.filter(F.col("key").isNotNull()), keep=("key",)).withColumn("key", utf8_text("key"))
+    return cut_pieces(values, size)
+
+
+def cut_pieces(values: DataFrame, size: int) -> DataFrame:
+    """The pieces of :func:`concat_pieces` from distinct values: key, partition, offset and text."""
     values = values.withColumns({"length": F.length("text").cast("long"),
                                  "range": F.struct("partition", offset_bucket("offset", 1 << 12))})
     placed = ordered.prefix_scan_sum(values, ["key"], "range", ["offset"], "length", "end")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.encoding import utf8_bytes
 from tidewater.functions.text import explode_tokens
 from tidewater.operators import windows as W
 from tidewater.plans import concat, fatal, logs, words
@@ -151,11 +150,11 @@ class RunningText:
         spark = batch.sparkSession
         parts, last = self.parts.read(spark, batch_id), self.last.read(spark, batch_id)
         new = _new_records(batch.filter(F.col("value").isNotNull())
-                           .select("topic", "partition", "offset", "timestamp", "value"), parts).persist()
-        carried = last.select("topic", "partition", F.lit(-1).cast("long").alias("offset"),
-                              F.lit(None).cast("timestamp").alias("timestamp"), utf8_bytes(F.col("value")).alias("value"))
+                           .select("topic", "partition", "offset", "value"), parts).persist()
+        carried = last.select("topic", "partition", F.lit(-1).cast("long").alias("offset"), F.col("value").alias("text"))
+        values = new.select("topic", "partition", "offset", utf8_text("value").alias("text")).unionByName(carried)
         place = F.concat_ws(":", F.col("partition").cast("string"), "topic")
-        texts = concat.concat_pieces(new.unionByName(carried).withColumn("key", utf8_bytes(place)), self.size)
+        texts = concat.cut_pieces(values.select(place.alias("key"), "partition", "offset", "text"), self.size)
         before = last.select(place.alias("key"), F.col("piece").alias("first"), F.length("value").alias("held"))
         pieces = texts.join(before, "key", "left").select(
             F.substring_index("key", ":", 1).cast("int").alias("partition"), F.expr("substring(key, instr(key, ':') + 1)").alias("topic"),
