@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import brute as B
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from support import to_py
@@ -95,3 +96,15 @@ def test_service_daily_rollup(spark, tables):
                 continue
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert any(abs(i - q * len(values)) <= 1 + 0.01 * len(values) for i in ranks)
+
+
+def test_frames_come_a_few_messages_at_a_time():
+    # Made-up traces.
+    messages = [f"failed\n at shop.Cart.add(Cart.java:{i})\n at shop.Main.run(Main.java:1)" for i in range(1000)]
+    batch = pa.record_batch({"topic": ["t"] * 1000, "partition": [0] * 1000, "offset": list(range(1000)), "svc": ["s"] * 1000,
+                             "msg": messages})
+    tables = list(services.frame_tables(batch, services.java_frames))
+    assert max(t.num_rows for t in tables) <= 2 * services.TRACES_AT_ONCE < 2000
+    found = pa.concat_tables(tables).to_pylist()
+    assert [(r["offset"], r["depth"], r["place"]) for r in found] == [
+        x for i in range(1000) for x in ((i, 0, f"Cart.java:{i}"), (i, 1, "Main.java:1"))]

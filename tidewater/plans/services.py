@@ -109,6 +109,22 @@ def java_frames(message: str) -> Iterable[tuple[str, str]]:
     return [f.groups() for f in found if f]
 
 
+#: Messages whose frames a task holds at once; a trace can have hundreds.
+TRACES_AT_ONCE = 200
+
+
+def frame_tables(batch: pa.RecordBatch, frames: Callable[[str], Iterable[tuple[str, str]]]) -> Iterator[pa.Table]:
+    """The frames of a batch of messages, a few messages at a time."""
+    for begin in range(0, batch.num_rows, TRACES_AT_ONCE):
+        some = batch.slice(begin, TRACES_AT_ONCE)
+        found = [(row, depth, *frame) for row, message in enumerate(some.column("msg").to_pylist())
+                 for depth, frame in enumerate(frames(message))]
+        rows, depths, functions, places = zip(*found, strict=True) if found else ((),) * 4
+        held = some.select([*ID, "svc"]).take(pa.array(rows, pa.int64()))
+        yield pa.table([*held.columns, pa.array(depths, pa.int32()), pa.array(functions, pa.string()),
+                        pa.array(places, pa.string())], names=[*ID, "svc", "depth", "function", "place"])
+
+
 def stack_frames(records: DataFrame, frames: Callable[[str], Iterable[tuple[str, str]]] = java_frames,
                  may_hold: Callable[[Column], Column] | None = None) -> DataFrame:
     """Each frame of each message: topic, partition, offset, svc, depth (from 0), function and place.
@@ -124,12 +140,7 @@ def stack_frames(records: DataFrame, frames: Callable[[str], Iterable[tuple[str,
 
     class Frames:
         def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
-            found = [(row, depth, *frame) for row, message in enumerate(batch.column("msg").to_pylist())
-                     for depth, frame in enumerate(frames(message))]
-            rows, depths, functions, places = zip(*found, strict=True) if found else ((),) * 4
-            held = batch.select([*ID, "svc"]).take(pa.array(rows, pa.int64()))
-            yield pa.table([*held.columns, pa.array(depths, pa.int32()), pa.array(functions, pa.string()),
-                            pa.array(places, pa.string())], names=[*ID, "svc", "depth", "function", "place"])
+            yield from frame_tables(batch, frames)
 
     function = F.arrow_udtf(Frames, returnType="topic string, partition int, offset long, svc string, depth int,"
                                                " function string, place string")
