@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import payload as P
 from tidewater.functions.text import tokens
+from tidewater.plans import logs
+from tidewater.sources.topics import RECORD_SCHEMA
 
 CASES = [
     ('{"log_event":"FATAL"}', "fatal"),
@@ -185,3 +187,15 @@ def test_fields_are_counted_without_a_row_for_each_record(spark):
     assert [tuple(r) for r in profile.collect()] == [("a", "integer", 141)]
     shuffled = [x for x in profile._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hash" in x]
     assert shuffled and not any("offset" in x for x in shuffled)
+
+
+def test_rejects_parse_each_payload_once(spark, capsys):
+    # Payloads made up for the test; the fourth has a level that is no string, which is not a reject.
+    payloads = [b'{"log_event":"FATAL"}', b"", b'{"log_event":', b'{"log_event":7}', b'{"svc":"a"}', b'{"log_event":null}', None]
+    rejected = logs.rejected_payloads(spark.createDataFrame(
+        [(None, value, "t", 0, number, None, 0) for number, value in enumerate(payloads)], RECORD_SCHEMA))
+    rejected.explain()
+    assert capsys.readouterr().out.count("parseJson(") == 1
+    assert {r.offset: (r.reason, r.value_text) for r in rejected.collect()} == {
+        1: ("empty", ""), 2: ("malformed", '{"log_event":'), 4: ("missing_field", '{"svc":"a"}'),
+        5: ("missing_field", '{"log_event":null}'), 6: ("empty", None)}

@@ -50,6 +50,18 @@ def test_progress_is_an_offset_for_each_partition():
     assert offsets(reader, second, reader.latestOffset()) == []
 
 
+def test_a_large_row_group_is_read_by_one_task():
+    folder = tempfile.mkdtemp()
+    add_file(folder, "a", [(0, o, 0) for o in range(12)])
+    add_file(folder, "b", [(0, o, 0) for o in (14, 12, 14, 11, 13, 90_000, 90_001)])  # out of order, with copies
+    reader = TopicReader({"path": folder, "offsets_per_task": "1"})
+    end = reader.latestOffset()
+    tasks = reader.partitions(reader.initialOffset(), end)
+    read = [group for task in tasks for group in task.groups if group[0].endswith("a.parquet")]
+    assert len(read) <= 5  # four row groups, one of which shares an offset with the other file
+    assert [o for _, _, o in offsets(reader, reader.initialOffset(), end)] == [*range(15), 90_000, 90_001]
+
+
 def test_several_topics_and_an_empty_folder():
     one, two = tempfile.mkdtemp(), tempfile.mkdtemp()
     add_file(one, "a", [(0, 1, 0)])

@@ -116,7 +116,8 @@ def classify(records: DataFrame) -> DataFrame:
 
 def rejected_payloads(records: DataFrame) -> DataFrame:
     """Rows whose payload cannot be evaluated, with the first reason that applies; also on streams."""
-    return _rejected(classify(records).select(*ID, "reason", "value_text"))
+    # A filter on a generated column stays above the parse; on a plain one it would repeat the parse for each use.
+    return _rejected(classify(records).select(*ID, F.explode(F.array("reason")).alias("reason"), "value_text"))
 
 
 def _rejected(classified: DataFrame) -> DataFrame:

@@ -15,10 +15,12 @@ partition -1 says so; a service can then close what it kept open.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -31,6 +33,8 @@ from tidewater.sources.topics import RECORD_SCHEMA
 
 END_OF_TOPIC = -1  # partition of the row that ends the stream
 OFFSETS_PER_TASK = 100_000
+#: A task takes up to so many times its offsets to end where a row group begins.
+LONGEST_TASK = 10
 #: Rows in one Arrow batch handed to Spark.
 BATCH_ROWS = 10_000
 
@@ -79,6 +83,26 @@ def stretches(system: fs.FileSystem, file: str) -> list[Stretch]:
         return found
 
 
+def offset_ranges(found: list[Stretch], begin: int, stop: int, size: int) -> Iterator[tuple[int, int, list[Stretch]]]:
+    """Ranges of about ``size`` offsets of one topic partition, each with the row groups that may hold them.
+
+    They end where a row group begins, so that a large one is read by one task and not by
+    each of many; offsets that no row group holds are passed over.
+    """
+    waiting = sorted((s for s in found if s.low < stop and s.high >= begin), key=lambda s: s.low)
+    starts = [s.low for s in waiting]
+    low, taken, held = begin, 0, []
+    while low < stop and (held or taken < len(waiting)):
+        if not held:
+            low = max(low, starts[taken])
+        following = bisect_left(starts, low + size)
+        high = min(starts[following] if following < len(starts) else stop, low + LONGEST_TASK * size, stop)
+        reached = bisect_left(starts, high)
+        held, taken = held + waiting[taken:reached], reached
+        yield low, high, held
+        held, low = [s for s in held if s.high >= high], high
+
+
 class TopicReader(DataSourceStreamReader):
     """Plans offset ranges from the files' footers; tasks read, sort and de-duplicate them."""
 
@@ -120,11 +144,8 @@ class TopicReader(DataSourceStreamReader):
         for (topic, partition), found in sorted(held.items()):
             begin = start["next"].get(topic, {}).get(str(partition), min(s.low for s in found))
             stop = end["next"].get(topic, {}).get(str(partition), begin)
-            for low in range(begin, stop, self.offsets_per_task):
-                high = min(low + self.offsets_per_task, stop)
-                groups = [(s.file, s.row_group) for s in found if s.low < high and s.high >= low]
-                if groups:
-                    tasks.append(OffsetRange(topic, partition, low, high, groups))
+            for low, high, groups in offset_ranges(found, begin, stop, self.offsets_per_task):
+                tasks.append(OffsetRange(topic, partition, low, high, [(s.file, s.row_group) for s in groups]))
         if end["ended"] and not start["ended"]:
             tasks.append(EndOfTopic())
         return tasks
@@ -139,13 +160,16 @@ class TopicReader(DataSourceStreamReader):
         tables = []
         for file, row_group in partition.groups:
             with pq.ParquetFile(system.open_input_file(file)) as parquet:
-                rows = parquet.read_row_group(row_group, ARROW_SCHEMA.names).cast(ARROW_SCHEMA, safe=False)
-            tables.append(rows.filter(records))
-        rows = pa.concat_tables(tables).sort_by("offset")
-        offset = rows["offset"].combine_chunks()
-        if len(offset) > 1:
-            copies = pc.equal(offset[1:], offset[:-1])
-            rows = rows.filter(pa.concat_arrays([pa.array([True]), pc.invert(copies)]))
+                for batch in parquet.iter_batches(row_groups=[row_group], columns=ARROW_SCHEMA.names):
+                    rows = pa.Table.from_batches([batch]).select(ARROW_SCHEMA.names)
+                    tables.append(rows.cast(ARROW_SCHEMA, safe=False).filter(records))
+        rows = pa.concat_tables(tables) if tables else ARROW_SCHEMA.empty_table()
+        steps = np.diff(rows["offset"].to_numpy())
+        if (steps < 0).any():
+            rows = rows.sort_by("offset")
+            steps = np.diff(rows["offset"].to_numpy())
+        if (steps == 0).any():
+            rows = rows.filter(pa.array(np.append(True, steps > 0)))
         yield from rows.to_batches(max_chunksize=BATCH_ROWS)
 
     def commit(self, end: dict) -> None:
